@@ -178,7 +178,7 @@ def parse_weather(records: DataFrame, record_col: str = "record", check_date: bo
     date_text = _field(r, 15, 23)
     long_enough = F.length(r) >= 93
     temp_ok = temp_text.rlike(r"\A[+-]?[0-9]+\z")
-    obs_date = F.when(date_text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(date_text, F.lit("yyyyMMdd")))
+    obs_date = F.when(date_text.rlike(r"\A[0-9]{8}\z"), F.try_to_date(date_text, "yyyyMMdd"))
     reason = (
         F.when(~long_enough, F.lit("short_record"))
         .when(~temp_ok, F.lit("bad_temperature"))
