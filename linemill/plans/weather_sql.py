@@ -87,3 +87,8 @@ FROM y GROUP BY station HAVING count(*) >= 10
 MAX_TEMPERATURE_MERGE_SQL = RECORDS_CTE + """
 SELECT "year", max(temperature) AS max_temperature, count(DISTINCT src_file) AS files FROM valid GROUP BY 1
 """
+
+DAILY_STATION_MAX_SQL = RECORDS_CTE + """
+SELECT station, obs_date AS day, max(temperature) AS max_temperature, count(*) AS readings
+FROM valid GROUP BY 1, 2
+"""
