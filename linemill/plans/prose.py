@@ -17,7 +17,7 @@ from linemill.functions.text import (
     strip_terminator,
     whitespace_words,
 )
-from linemill.operators import sketches, text, tokens
+from linemill.operators import incremental, sketches, text, tokens
 from linemill.operators.lines import file_lines as split_lines
 from linemill.operators.ordering import global_row_number
 from linemill.sources.tables import read_table, spread
@@ -265,3 +265,32 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001)
     """Words holding at least ``share`` of all word occurrences, with estimated counts."""
     words = text.body_words(prose(spark, data_dir))
     return sketches.heavy_hitters(words, "word", share).withColumnRenamed("item", "word")
+
+
+# ---------------------------------------------------------------- stored table
+
+
+def word_count_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Word counts kept in a stored table, merged one landing day (UTC) at a time.
+
+    Each day's counts are added to the table; ``last_day`` is the latest day a word
+    occurred on.  The table's log records every merged day, so a day that was merged
+    before is skipped and a re-run over the same table changes nothing.  Consecutive
+    days may be merged in one step; each is still logged on its own.
+    """
+    files = prose(spark, data_dir, "path", "body", "landed_at").withColumn("day", F.to_date("landed_at"))
+    table = (
+        incremental.StoredTable(spark, table_path)
+        if table_path
+        else incremental.StoredTable.create(spark, "word_count_merge")
+    )
+    return incremental.replay(
+        table,
+        files,
+        "day",
+        "landed_at",
+        lambda batch: text.body_words(batch, keep=("day",))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n"), F.max("day").alias("last_day")),
+        lambda current, batch: incremental.merge_agg(current, batch, ["word"], {"n": "sum", "last_day": "max"}),
+    ).select("word", "n", "last_day")

@@ -135,3 +135,11 @@ DUPLICATE_FILES_SQL = """
 SELECT path, min(path) OVER (PARTITION BY body) AS group_first, count(*) OVER (PARTITION BY body) AS copies
 FROM prose_files QUALIFY copies >= 2
 """
+
+WORD_COUNT_MERGE_SQL = r"""
+WITH words AS (
+  SELECT CAST(landed_at AS DATE) AS day,
+         unnest(regexp_extract_all(regexp_replace(body, '^\x{FEFF}', ''), '[^ \t\n\r\f]+')) AS word
+  FROM prose_files)
+SELECT word, count(*) AS n, max(day) AS last_day FROM words GROUP BY word
+"""
