@@ -34,7 +34,10 @@ def distinct_by_group(
     lg_k: int = 16,
 ) -> DataFrame:
     """``(group_col, estimate)`` per group plus one whole-table row labelled ``total_label``."""
-    sketches = df.groupBy(group_col).agg(F.hll_sketch_agg(F.col(item_col), lg_k).alias("_sk"))
+    # The sketch ignores empty strings; a fixed one-character prefix makes '' an item
+    # like any other while NULL stays ignored.
+    item = F.concat(F.lit("#"), F.col(item_col).cast("string"))
+    sketches = df.groupBy(group_col).agg(F.hll_sketch_agg(item, lg_k).alias("_sk"))
     per_group = sketches.select(group_col, F.hll_sketch_estimate("_sk").alias("estimate"))
     group_type = df.schema[group_col].dataType
     whole = sketches.agg(F.hll_union_agg("_sk").alias("_sk")).select(

@@ -71,10 +71,10 @@ def _run(spark, landing_dir, state_dir, schema, files_per_batch, aggregate, comb
 
 
 def _quarantine_to(base: str, line_col: str):
-    """Side work that stores a batch's rejected rows in ``<base>/quarantine/<batch id>``."""
+    """Side work that stores a batch's rejected rows in ``<base>/quarantine/batch_id=<id>``."""
 
     def store(parsed: DataFrame, bid: str) -> None:
-        quarantine(parsed, line_col).write.mode("overwrite").parquet(f"{base}/quarantine/{bid}")
+        quarantine(parsed, line_col).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={bid}")
 
     return store
 
