@@ -2,10 +2,11 @@
 
 from linemill.sources.sinks import write_kv, write_lines, write_sharded
 from linemill.sources.tables import read_table
-from linemill.sources.text_files import read_lines, read_whole_files
+from linemill.sources.text_files import read_lines, read_lines_with_offsets, read_whole_files
 
 __all__ = [
     "read_lines",
+    "read_lines_with_offsets",
     "read_table",
     "read_whole_files",
     "write_kv",

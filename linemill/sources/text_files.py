@@ -33,10 +33,13 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per file: ``(path, body)``, the body as stored (byte-order mark kept)."""
+    """One row per file: ``(path, body)``, the body as stored (byte-order mark kept).
+
+    Spark's file scan skips zero-length files, so an empty file yields no row.
+    """
     frames = [
-        spark.read.option("wholetext", "true")
-        .text(p)
+        # text() sets its own wholetext default, so the flag goes in the call itself.
+        spark.read.text(p, wholetext=True)
         .select(_decoded_path().alias("path"), F.col("value").alias("body"))
         for p in paths
     ]
@@ -44,3 +47,16 @@ def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def read_lines_with_offsets(spark: SparkSession, *paths: str) -> DataFrame:
+    """One row per line with its place in the file:
+    ``(path, file, line_no, byte_offset, line)``.
+
+    Each file is read whole and cut into lines with their UTF-8 byte offsets, which the
+    line reader cannot report.  A file is one row, so this suits files up to a few
+    hundred megabytes; ``read_lines`` splits larger files across tasks.
+    """
+    from linemill.operators.lines import file_lines
+
+    return file_lines(read_whole_files(spark, *paths))
