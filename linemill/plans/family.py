@@ -14,13 +14,13 @@ from linemill.operators import graph
 from linemill.operators.quality import repeats_per_file
 from linemill.operators.records import accepted
 from linemill.operators.records import parse_edges as parse
-from linemill.sources.tables import read_table, spread
+from linemill.sources.tables import read_table
 
 TABLE = "family_edges"
 
 
 def edge_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, TABLE, "src_file", "byte_offset", "line"))
+    return read_table(spark, data_dir, TABLE, "src_file", "byte_offset", "line")
 
 
 def edges(spark: SparkSession, data_dir: str) -> DataFrame:

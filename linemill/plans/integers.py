@@ -14,7 +14,7 @@ from linemill.operators import sketches
 from linemill.operators.ordering import global_row_number, row_number_within
 from linemill.operators.records import accepted, parse_int_pairs as parse_pairs, parse_ints as parse_values, shard_of
 from linemill.operators.selection import values_at_positions
-from linemill.sources.tables import read_table, spread
+from linemill.sources.tables import read_table
 
 VALUES = "int_values"
 PAIRS = "int_pairs"
@@ -25,7 +25,7 @@ SHARDS = 3
 
 
 def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, table, "src_file", "byte_offset", "line"))
+    return read_table(spark, data_dir, table, "src_file", "byte_offset", "line")
 
 
 def values(spark: SparkSession, data_dir: str) -> DataFrame:

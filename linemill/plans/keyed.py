@@ -15,14 +15,14 @@ from linemill.functions.text import space_split
 from linemill.operators import incremental, text, tokens
 from linemill.operators.quality import repeats_per_file
 from linemill.operators.records import accepted, parse_keyed_docs as parse
-from linemill.sources.tables import read_table, spread
+from linemill.sources.tables import read_table
 
 TABLE = "keyed_docs"
 
 
 def keyed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     cols = columns or ("src_file", "byte_offset", "line")
-    return spread(read_table(spark, data_dir, TABLE, *cols))
+    return read_table(spark, data_dir, TABLE, *cols)
 
 
 def parsed_docs(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

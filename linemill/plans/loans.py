@@ -28,7 +28,7 @@ from linemill.operators.records import (
 )
 from linemill.session import scratch_path
 from linemill.sources.sinks import write_kv
-from linemill.sources.tables import read_table, spread
+from linemill.sources.tables import read_table
 
 TABLE = "borrow_log"
 # Days a loan line may take to land before it counts as late.
@@ -40,7 +40,7 @@ _MICROS_PER_HOUR = 3_600_000_000
 
 
 def loan_lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, TABLE, "src_file", "byte_offset", "line", *extra))
+    return read_table(spark, data_dir, TABLE, "src_file", "byte_offset", "line", *extra)
 
 
 def keyed_lines(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

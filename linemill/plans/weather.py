@@ -20,7 +20,7 @@ from linemill.operators.records import (
     parse_weather as parse,
     valid_readings as usable,
 )
-from linemill.sources.tables import read_table, spread
+from linemill.sources.tables import read_table
 
 TABLE = "weather_obs"
 # Quantiles reported per year by temperature_quantiles.
@@ -30,7 +30,7 @@ TREND_MIN_YEARS = 10
 
 
 def records(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, TABLE, "src_file", "byte_offset", "record", *extra))
+    return read_table(spark, data_dir, TABLE, "src_file", "byte_offset", "record", *extra)
 
 
 def readings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:

@@ -20,7 +20,10 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
 
     Small inputs often arrive as one Parquet row group and so as one task; large inputs
     already have many splits and are returned unchanged, so no shuffle is added where
-    the scan itself is parallel.
+    the scan itself is parallel.  Worth it only when the per-row work is heavy (cutting
+    whole files into lines and tokens): Catalyst pushes filters below the repartition,
+    so for line tables whose jobs parse and filter it would add a shuffle and no
+    parallelism.
     """
     spark = df.sparkSession
     target = spark.sparkContext.defaultParallelism
