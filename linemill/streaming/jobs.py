@@ -56,18 +56,19 @@ def current(spark: SparkSession, state_dir: str) -> DataFrame | None:
     return _table(spark, state_dir).read()
 
 
-def _run(spark, landing_dir, state_dir, schema, files_per_batch, aggregate, combine, side_work=None):
+def _run(spark, landing_dir, state_dir, schema, files_per_batch, aggregate, combine, side_work=None, table=None):
     base = state_dir.rstrip("/")
+    table = table or _table(spark, base)
     query = merge_stream(
         landed_stream(spark, landing_dir, schema, files_per_batch),
         f"{base}/checkpoint",
-        _table(spark, base),
+        table,
         aggregate,
         combine,
         side_work,
     )
     run_until_idle(query)
-    return current(spark, base)
+    return table.read()
 
 
 def _quarantine_to(base: str, line_col: str):
@@ -159,6 +160,7 @@ def yearly_max_temperature(
         lambda batch: _usable(batch).groupBy("year").agg(F.max("temperature").alias("max_temperature")),
         lambda cur, new: incremental.merge_agg(cur, new, ["year"], {"max_temperature": "max"}),
         side_work=side_work,
+        table=table,
     )
 
 
