@@ -1,7 +1,7 @@
 """Reading inputs and writing text outputs."""
 
 from linemill.sources.sinks import write_kv, write_lines, write_sharded
-from linemill.sources.tables import read_table
+from linemill.sources.tables import read_table, union_inputs
 from linemill.sources.text_files import read_lines, read_lines_with_offsets, read_whole_files
 
 __all__ = [
@@ -9,6 +9,7 @@ __all__ = [
     "read_lines_with_offsets",
     "read_table",
     "read_whole_files",
+    "union_inputs",
     "write_kv",
     "write_lines",
     "write_sharded",

@@ -6,6 +6,8 @@ columns a job uses, so the scan's ``ReadSchema`` stays narrow.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -30,3 +32,8 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
+
+
+def union_inputs(*dfs: DataFrame) -> DataFrame:
+    """UNION ALL of several inputs with the same columns (matched by name); duplicates kept."""
+    return reduce(DataFrame.unionByName, dfs)

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.sources.tables import union_inputs
+
 
 def _decoded_path() -> F.Column:
     # The file path in the metadata column is URI-encoded; '+' must survive url_decode.
@@ -22,14 +24,9 @@ def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
     Several paths are read as one input (a union of all their lines); a path listed
     twice is read twice.
     """
-    frames = [
-        spark.read.text(p).select(_decoded_path().alias("path"), F.col("value").alias("line"))
-        for p in paths
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return union_inputs(
+        *[spark.read.text(p).select(_decoded_path().alias("path"), F.col("value").alias("line")) for p in paths]
+    )
 
 
 def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
@@ -37,16 +34,13 @@ def read_whole_files(spark: SparkSession, *paths: str) -> DataFrame:
 
     Spark's file scan skips zero-length files, so an empty file yields no row.
     """
-    frames = [
-        # text() sets its own wholetext default, so the flag goes in the call itself.
-        spark.read.text(p, wholetext=True)
-        .select(_decoded_path().alias("path"), F.col("value").alias("body"))
-        for p in paths
-    ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    # text() sets its own wholetext default, so the flag goes in the call itself.
+    return union_inputs(
+        *[
+            spark.read.text(p, wholetext=True).select(_decoded_path().alias("path"), F.col("value").alias("body"))
+            for p in paths
+        ]
+    )
 
 
 def read_lines_with_offsets(spark: SparkSession, *paths: str) -> DataFrame:
