@@ -24,6 +24,13 @@ LOAN_ACTIONS = ["BORROW", "RENEW", "RETURN"]
 # Key of the loan log's header line.
 LOAN_HEADER_KEY = "student_no"
 
+# Defect names each parser can give in ``reason``.
+KEYED_DOC_DEFECTS = ["only_spaces"]
+EDGE_DEFECTS = ["fewer_than_two_tokens"]
+INT_DEFECTS = ["empty", "not_integer", "out_of_range", "other"]
+WEATHER_DEFECTS = ["short_record", "bad_temperature", "bad_date"]
+LOAN_DEFECTS = ["empty", "header", "malformed"]
+
 
 def accepted(df: DataFrame) -> DataFrame:
     """Rows that parsed, without the ``reason`` column."""

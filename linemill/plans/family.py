@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 
 from linemill.operators import graph
 from linemill.operators.quality import repeats_per_file
-from linemill.operators.records import accepted
+from linemill.operators.records import accepted, write_quarantine
 from linemill.operators.records import parse_edges as parse
+from linemill.session import scratch_path
+from linemill.sources.outputs import job_folder, store, store_reject_counts
+from linemill.sources.sinks import write_kv
 from linemill.sources.tables import read_table
 
 TABLE = "family_edges"
@@ -28,14 +31,25 @@ def edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(parse(edge_lines(spark, data_dir))).select("src_file", "byte_offset", "child", "parent")
 
 
-def parse_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed edges; malformed lines are available through ``records.quarantine``."""
+def parse_edges(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Typed edges.  Lines with fewer than two tokens are stored with their provenance and
+    reason in ``quarantine_dir`` (default: a fresh folder under the checkpoint folder)."""
+    write_quarantine(parse(edge_lines(spark, data_dir)), quarantine_dir or scratch_path(spark, "edges_quarantine"))
     return edges(spark, data_dir)
 
 
-def grandparents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every grandchild-grandparent path of exactly two hops, one row per pair of lines."""
-    return graph.two_hop_paths(edges(spark, data_dir))
+def grandparents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every grandchild-grandparent path of exactly two hops, one row per pair of lines.
+
+    Stores the paths in ``out_dir/paths``, writes ``grandchild TAB grandparent`` ordered
+    by both columns to ``out_dir/text`` and the count of rejected lines to
+    ``out_dir/rejected`` (a grouped pass of its own: the self-join reads the edges twice).
+    """
+    out = job_folder(spark, "grandparents", out_dir)
+    paths = store(graph.two_hop_paths(edges(spark, data_dir)), f"{out}/paths")
+    store_reject_counts(parse(edge_lines(spark, data_dir)), f"{out}/rejected")
+    write_kv(paths, f"{out}/text", ["grandchild", "grandparent"])
+    return paths
 
 
 def distinct_grandparents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,18 @@ from pyspark.sql import functions as F
 
 from linemill.operators import sketches
 from linemill.operators.ordering import global_row_number, row_number_within
-from linemill.operators.records import accepted, parse_int_pairs as parse_pairs, parse_ints as parse_values, shard_of
+from linemill.operators.records import (
+    INT_DEFECTS,
+    accepted,
+    parse_int_pairs as parse_pairs,
+    parse_ints as parse_values,
+    shard_of,
+    write_quarantine,
+)
 from linemill.operators.selection import values_at_positions
+from linemill.session import scratch_path
+from linemill.sources.outputs import RejectCounter, job_folder, store, store_reject_counts
+from linemill.sources.sinks import write_kv, write_sharded
 from linemill.sources.tables import read_table
 
 VALUES = "int_values"
@@ -45,15 +55,28 @@ def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- single integers
 
 
-def parse_ints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid integer lines with their input; the rest go to ``records.quarantine``."""
+def parse_ints(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid integer lines with their input.  Invalid lines are stored with their
+    provenance and reason in ``quarantine_dir`` (default: a fresh folder under the
+    checkpoint folder)."""
+    write_quarantine(
+        parse_values(_lines(spark, data_dir, VALUES)), quarantine_dir or scratch_path(spark, "ints_quarantine")
+    )
     return values(spark, data_dir)
 
 
-def ranked_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All valid values of the three inputs in ascending order, numbered 1..N."""
+def ranked_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All valid values of the three inputs in ascending order, numbered 1..N.
+
+    Writes ``pos TAB value`` in position order to ``out_dir/text`` and the count of
+    rejected lines per reason to ``out_dir/rejected``.
+    """
+    out = job_folder(spark, "ranked_sort", out_dir)
     numbered = global_row_number(values(spark, data_dir), ["value"], tie_breakers=["src_file", "byte_offset"])
-    return numbered.select("pos", "value")
+    result = numbered.select("pos", "value")
+    store_reject_counts(parse_values(_lines(spark, data_dir, VALUES)), f"{out}/rejected")
+    write_kv(result, f"{out}/text", ["pos", "value"], ["pos"])
+    return result
 
 
 def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,27 +153,47 @@ def int_input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- integer pairs
 
 
-def parse_int_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid pair lines; the rest go to ``records.quarantine``."""
+def parse_int_pairs(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Valid pair lines.  Malformed lines are stored with their provenance and reason in
+    ``quarantine_dir`` (default: a fresh folder under the checkpoint folder)."""
+    write_quarantine(
+        parse_pairs(_lines(spark, data_dir, PAIRS)), quarantine_dir or scratch_path(spark, "pairs_quarantine")
+    )
     return pairs(spark, data_dir)
 
 
-def max_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_per_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Largest second value per first value, with the output shard of the key.
 
-    Written with ``sources.write_sharded(df, path, "shard", ["first", "second"],
-    ["first"], 3)``.
+    Stores the maxima in ``out_dir/maxima``, writes three files to ``out_dir/text``, file
+    k holding shard k as ``first TAB second`` ordered by first, and the count of rejected
+    lines per reason to ``out_dir/rejected``.
     """
-    best = pairs(spark, data_dir).groupBy("first").agg(F.max("second").alias("second"))
-    return best.select("first", "second", shard_of("first", SHARDS).alias("shard"))
-
-
-def secondary_sort(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every valid pair ordered by first then second, numbered 1..N."""
+    out = job_folder(spark, "max_per_key", out_dir)
+    rejects = RejectCounter("max_per_key_rejects", INT_DEFECTS)
+    valid = accepted(rejects.watch(parse_pairs(_lines(spark, data_dir, PAIRS))))
+    best = valid.groupBy("first").agg(F.max("second").alias("second"))
+    maxima = store(best.select("first", "second", shard_of("first", SHARDS).alias("shard")), f"{out}/maxima")
+    rejects.write(spark, f"{out}/rejected")
+    write_sharded(maxima, f"{out}/text", "shard", ["first", "second"], ["first"], SHARDS)
+    return maxima
+
+
+def secondary_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every valid pair ordered by first then second, numbered 1..N.
+
+    Writes ``first TAB second`` in position order to ``out_dir/text`` (part files
+    concatenate to the global order) and the count of rejected lines per reason to
+    ``out_dir/rejected``.
+    """
+    out = job_folder(spark, "secondary_sort", out_dir)
     numbered = global_row_number(
         pairs(spark, data_dir), ["first", "second"], tie_breakers=["src_file", "byte_offset"]
     )
-    return numbered.select("pos", "first", "second")
+    result = numbered.select("pos", "first", "second")
+    store_reject_counts(parse_pairs(_lines(spark, data_dir, PAIRS)), f"{out}/rejected")
+    write_kv(result, f"{out}/text", ["first", "second"], ["pos"])
+    return result
 
 
 def top_n_per_key(spark: SparkSession, data_dir: str, n: int = 3) -> DataFrame:
@@ -193,15 +236,21 @@ def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs(spark, data_dir).groupBy("first", "second").agg(F.count(F.lit(1)).alias("lines"))
 
 
-def pair_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every valid pair with its shard and its place in the shard (first ascending,
     second descending).
 
     Positions come from one global numbering, so a shard holding a third of the rows is
-    still sorted by many tasks.  Written with ``sources.write_sharded``.
+    still sorted by many tasks.  The numbered rows are stored in ``out_dir/numbered``;
+    ``out_dir/text`` gets three files, file k holding shard k as ``first TAB second`` in
+    position order.  A file is written by one task, so each writer only streams rows
+    that are already in order.
     """
+    out = job_folder(spark, "pair_shards", out_dir)
     p = pairs(spark, data_dir).withColumn("shard", shard_of("first", SHARDS))
     numbered = row_number_within(
         p, ["shard"], [F.col("first").asc(), F.col("second").desc()], tie_breakers=["src_file", "byte_offset"]
     )
-    return numbered.select("shard", "pos", "first", "second")
+    stored = store(numbered.select("shard", "pos", "first", "second"), f"{out}/numbered")
+    write_sharded(stored, f"{out}/text", "shard", ["first", "second"], ["pos"], SHARDS)
+    return stored

@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from linemill.functions.text import space_split
 from linemill.operators import incremental, text, tokens
 from linemill.operators.quality import repeats_per_file
-from linemill.operators.records import accepted, parse_keyed_docs as parse
+from linemill.operators.records import KEYED_DOC_DEFECTS, accepted, parse_keyed_docs as parse, write_quarantine
+from linemill.session import scratch_path
+from linemill.sources.outputs import RejectCounter, job_folder, store
+from linemill.sources.sinks import write_kv
 from linemill.sources.tables import read_table
 
 TABLE = "keyed_docs"
@@ -31,9 +34,13 @@ def parsed_docs(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return accepted(parse(lines)).drop("line")
 
 
-def parse_keyed_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each well-formed line as its id and word list; lines of only spaces are set aside
-    (see ``records.quarantine`` for the rejected rows)."""
+def parse_keyed_docs(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Each well-formed line as its id and word list.  Lines of only spaces are stored
+    with their provenance and reason in ``quarantine_dir`` (default: a fresh folder under
+    the checkpoint folder)."""
+    write_quarantine(
+        parse(keyed_lines(spark, data_dir)), quarantine_dir or scratch_path(spark, "keyed_docs_quarantine")
+    )
     return parsed_docs(spark, data_dir).select("src_file", "byte_offset", "doc_id", "words")
 
 
@@ -42,9 +49,19 @@ def space_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.space_tokens(keyed_lines(spark, data_dir), keep=("src_file", "byte_offset"))
 
 
-def inverted_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per word, the ids of all its occurrences sorted as strings and joined with ','."""
-    return text.inverted_index(parsed_docs(spark, data_dir))
+def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per word, the ids of all its occurrences sorted as strings and joined with ','.
+
+    Stores the index in ``out_dir/index``, writes ``word TAB postings`` in word order to
+    ``out_dir/text`` and the count of rejected lines (only spaces) to ``out_dir/rejected``.
+    """
+    out = job_folder(spark, "inverted_index", out_dir)
+    rejects = RejectCounter("inverted_index_rejects", KEYED_DOC_DEFECTS)
+    docs = accepted(rejects.watch(parse(keyed_lines(spark, data_dir)))).drop("line")
+    index = store(text.inverted_index(docs), f"{out}/index")
+    rejects.write(spark, f"{out}/rejected")
+    write_kv(index, f"{out}/text", ["word", "postings"], ["word"])
+    return index
 
 
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:

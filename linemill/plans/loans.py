@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from linemill.functions.text import strip_bom
 from linemill.operators import incremental, sketches
 from linemill.operators.records import (
+    LOAN_DEFECTS,
     LOAN_HEADER_KEY,
     accepted,
     first_field as key_of,
@@ -27,6 +28,7 @@ from linemill.operators.records import (
     write_quarantine,
 )
 from linemill.session import scratch_path
+from linemill.sources.outputs import RejectCounter, job_folder, store
 from linemill.sources.sinks import write_kv
 from linemill.sources.tables import read_table
 
@@ -195,13 +197,23 @@ def skipped_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return reject_counts(parse_loans(loan_lines(spark, data_dir)))
 
 
-def loans_per_student_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed lines per student number (as written), event month and action."""
-    return (
-        well_formed(spark, data_dir)
-        .groupBy("student_no", F.col("event_month").alias("month"), "action")
-        .agg(F.count(F.lit(1)).alias("n"))
+def loans_per_student_month(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Well-formed lines per student number (as written), event month and action.
+
+    The skipped lines are counted per reason (empty, header, malformed) during the same
+    scan and stored in ``out_dir/skipped``; the counts are stored in ``out_dir/counts``.
+    """
+    out = job_folder(spark, "loans_per_student_month", out_dir)
+    skipped = RejectCounter("loans_skipped", LOAN_DEFECTS)
+    loans = accepted(skipped.watch(parse_loans(loan_lines(spark, data_dir))))
+    counts = store(
+        loans.groupBy("student_no", F.col("event_month").alias("month"), "action").agg(
+            F.count(F.lit(1)).alias("n")
+        ),
+        f"{out}/counts",
     )
+    skipped.write(spark, f"{out}/skipped")
+    return counts
 
 
 def distinct_items_per_student(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,8 @@ from linemill.functions.text import (
 from linemill.operators import incremental, sketches, text, tokens
 from linemill.operators.lines import file_lines as split_lines
 from linemill.operators.ordering import global_row_number
+from linemill.sources.outputs import job_folder, store
+from linemill.sources.sinks import write_kv, write_lines
 from linemill.sources.tables import read_table, spread
 
 TABLE = "prose_files"
@@ -38,12 +40,16 @@ def word_count_of(files: DataFrame) -> DataFrame:
     return text.count_words(files)
 
 
-def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Occurrences of every whitespace-delimited word in the corpus.
 
-    Written out with ``sources.write_kv(df, path, ["word", "n"])``.
+    Stores the counts in ``out_dir/counts`` and writes ``word TAB n`` in word order
+    (UTF-8 bytes) to ``out_dir/text``; the folder must not exist.
     """
-    return word_count_of(prose(spark, data_dir))
+    out = job_folder(spark, "word_count", out_dir)
+    counts = store(word_count_of(prose(spark, data_dir)), f"{out}/counts")
+    write_kv(counts, f"{out}/text", ["word", "n"], ["word"])
+    return counts
 
 
 def bigram_count_of(files: DataFrame) -> DataFrame:
@@ -51,9 +57,16 @@ def bigram_count_of(files: DataFrame) -> DataFrame:
     return text.count_bigrams(tokens.adjacent_pairs(lines))
 
 
-def bigram_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ordered pairs of neighbouring single-space tokens within each line, counted."""
-    return bigram_count_of(prose(spark, data_dir))
+def bigram_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ordered pairs of neighbouring single-space tokens within each line, counted.
+
+    Stores the counts in ``out_dir/counts`` and writes ``first TAB second TAB n`` ordered
+    by first then second to ``out_dir/text``.
+    """
+    out = job_folder(spark, "bigram_count", out_dir)
+    counts = store(bigram_count_of(prose(spark, data_dir)), f"{out}/counts")
+    write_kv(counts, f"{out}/text", ["first", "second", "n"], ["first", "second"])
+    return counts
 
 
 def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +76,7 @@ def word_counts_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words, by count descending then word ascending."""
-    counts = word_count(spark, data_dir)
+    counts = word_count_of(prose(spark, data_dir))
     order = [F.col("n").desc(), F.col("word").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(
@@ -73,19 +86,26 @@ def top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
 
 def word_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(length, occurrences, distinct_words)`` by word length in code points."""
-    counts = word_count(spark, data_dir)
+    counts = word_count_of(prose(spark, data_dir))
     return counts.groupBy(F.char_length("word").alias("length")).agg(
         F.sum("n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).alias("distinct_words")
     )
 
 
-def sorted_text_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts rendered as ``word TAB n`` lines numbered in word order."""
-    counts = word_count(spark, data_dir)
+def sorted_text_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Word counts rendered as ``word TAB n`` lines numbered in word order.
+
+    Writes the lines to ``out_dir/text`` (part files concatenate in position order; the
+    write fails if the folder exists) and returns ``(pos, text)``.
+    """
+    out = job_folder(spark, "sorted_text_export", out_dir)
+    counts = word_count_of(prose(spark, data_dir))
     numbered = global_row_number(counts, ["word"])
-    return numbered.select(
+    lines = numbered.select(
         "pos", F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string")).alias("text")
     )
+    write_lines(lines, f"{out}/text", "text", order_by=["pos"])
+    return lines
 
 
 # ---------------------------------------------------------------- lines and tokens
@@ -112,9 +132,16 @@ def offset_index_of(files: DataFrame) -> DataFrame:
     return text.offset_index(split_lines(files))
 
 
-def offset_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each space token, ``file@byte_offset`` of every line holding it, once per occurrence."""
-    return offset_index_of(prose(spark, data_dir))
+def offset_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each space token, ``file@byte_offset`` of every line holding it, once per occurrence.
+
+    Line offsets are derived from the whole files.  Stores the index in
+    ``out_dir/index`` and writes ``word TAB postings`` in word order to ``out_dir/text``.
+    """
+    out = job_folder(spark, "offset_index", out_dir)
+    index = store(offset_index_of(prose(spark, data_dir)), f"{out}/index")
+    write_kv(index, f"{out}/text", ["word", "postings"], ["word"])
+    return index
 
 
 def offset_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +165,7 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def next_word_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each first token's followers that are the second token."""
-    pairs = bigram_count(spark, data_dir)
+    pairs = bigram_count_of(prose(spark, data_dir))
     totals = pairs.groupBy("first").agg(F.sum("n").cast("bigint").alias("first_total"))
     return pairs.join(totals, "first").select(
         "first", "second", "n", "first_total", (F.col("n") / F.col("first_total")).alias("p")
@@ -147,7 +174,7 @@ def next_word_probability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_likely_next_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token, its most frequent follower (ties: smallest token) and follower count."""
-    pairs = bigram_count(spark, data_dir)
+    pairs = bigram_count_of(prose(spark, data_dir))
     best = pairs.groupBy("first").agg(
         F.min(F.struct((-F.col("n")).alias("neg_n"), F.col("second"))).alias("_best"),
         F.count(F.lit(1)).alias("followers"),

@@ -16,10 +16,16 @@ from linemill.operators.ordering import global_row_number as number_rows
 from linemill.operators.records import (
     ACCEPTED_QUALITY_CODES,
     MISSING_TEMPERATURE,
+    WEATHER_DEFECTS,
     accepted,
+    is_valid_reading,
     parse_weather as parse,
     valid_readings as usable,
+    write_quarantine,
 )
+from linemill.session import scratch_path
+from linemill.sources.outputs import RejectCounter, job_folder, store
+from linemill.sources.sinks import write_kv
 from linemill.sources.tables import read_table
 
 TABLE = "weather_obs"
@@ -43,8 +49,13 @@ def _distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["src_file", "byte_offset"])
 
 
-def parse_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Well-formed records cut into fields; malformed ones go to ``records.quarantine``."""
+def parse_weather(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Well-formed records cut into fields.  Malformed records are stored with their
+    provenance and reason in ``quarantine_dir`` (default: a fresh folder under the
+    checkpoint folder)."""
+    write_quarantine(
+        parse(records(spark, data_dir)), quarantine_dir or scratch_path(spark, "weather_quarantine"), "record"
+    )
     return accepted(parse(records(spark, data_dir))).select(
         "src_file", "byte_offset", "station", "year", "obs_date", "temperature", "quality"
     )
@@ -55,11 +66,30 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).select("src_file", "byte_offset", "station", "year", "temperature", "quality")
 
 
-def max_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Highest usable temperature per observation year."""
+def yearly_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``(year, max_temperature)``: highest usable temperature per observation year."""
     return readings(spark, data_dir).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
 
 
+def max_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Highest usable temperature per observation year.
+
+    Stores the maxima in ``out_dir/maxima``, writes ``year TAB max_temperature`` in year
+    order to ``out_dir/text`` and the count of malformed records per reason to
+    ``out_dir/rejected``, counted during the same scan.
+    """
+    out = job_folder(spark, "max_temperature", out_dir)
+    rejects = RejectCounter("max_temperature_rejects", WEATHER_DEFECTS)
+    parsed = rejects.watch(parse(records(spark, data_dir), check_date=False))
+    yearly = accepted(parsed).filter(is_valid_reading()).groupBy("year").agg(
+        F.max("temperature").alias("max_temperature")
+    )
+    maxima = store(yearly, f"{out}/maxima")
+    rejects.write(spark, f"{out}/rejected")
+    write_kv(maxima, f"{out}/text", ["year", "max_temperature"], ["year"])
+    return maxima
+
+
 def min_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lowest usable temperature per year and the number of usable readings."""
     return readings(spark, data_dir).groupBy("year").agg(
@@ -137,9 +167,18 @@ def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distinct_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_observations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """One record per observation identity (station, sub-station, date, time), taken from
-    the latest delivery, with the number of rows carrying that identity."""
+    the latest delivery, with the number of rows carrying that identity.
+
+    The result is stored as a Parquet table keyed by ``obs_key`` in ``out_dir/table``
+    and returned from there.
+    """
+    out = job_folder(spark, "distinct_observations", out_dir)
+    return store(_latest_observations(spark, data_dir), f"{out}/table")
+
+
+def _latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = accepted(parse(records(spark, data_dir, "landed_at")))
     keyed = parsed.withColumn("obs_key", F.substring("record", 5, 23))
     best = keyed.groupBy("obs_key").agg(
