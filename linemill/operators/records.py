@@ -3,7 +3,9 @@
 Each ``parse_*`` function keeps every input row and adds the parsed columns plus
 ``reason``: NULL for a well-formed line, otherwise a short defect name.  ``accepted``
 keeps the well-formed rows and ``quarantine`` keeps the rest with their provenance, so
-one scan feeds both the result and the rejected-line table.  All parsing is built-in
+one scan feeds both the result and the rejected-line table.  Parsers whose defect name
+takes several tests also add a plain ``_ok`` flag: ``accepted`` filters on it, so the
+common path never evaluates the defect classification.  All parsing is built-in
 column expressions and stays inside whole-stage code generation.
 """
 
@@ -32,14 +34,21 @@ WEATHER_DEFECTS = ["short_record", "bad_temperature", "bad_date"]
 LOAN_DEFECTS = ["empty", "header", "malformed"]
 
 
+_OK = "_ok"
+
+
+def _is_ok(df: DataFrame) -> Column:
+    return F.col(_OK) if _OK in df.columns else F.col("reason").isNull()
+
+
 def accepted(df: DataFrame) -> DataFrame:
     """Rows that parsed, without the ``reason`` column."""
-    return df.filter(F.col("reason").isNull()).drop("reason")
+    return df.filter(_is_ok(df)).drop("reason", _OK)
 
 
 def quarantine(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Rejected rows with their provenance: ``(src_file, byte_offset, line, reason)``."""
-    return df.filter(F.col("reason").isNotNull()).select(
+    return df.filter(~_is_ok(df)).select(
         "src_file", "byte_offset", F.col(line_col).alias("line"), "reason"
     )
 
@@ -131,6 +140,7 @@ def parse_ints(lines: DataFrame) -> DataFrame:
         lines.withColumn("input", first_folder("src_file"))
         .withColumn("value", value)
         .withColumn("reason", _int_defect([line], value.isNotNull(), line))
+        .withColumn(_OK, F.col("value").isNotNull())
     )
 
 
@@ -153,6 +163,7 @@ def parse_int_pairs(lines: DataFrame) -> DataFrame:
             "reason",
             _int_defect([t1, t2], first.isNotNull() & second.isNotNull(), F.col("line")),
         )
+        .withColumn(_OK, F.col("first").isNotNull() & F.col("second").isNotNull())
         .drop("_tokens")
     )
 
@@ -190,8 +201,10 @@ def parse_weather(records: DataFrame, record_col: str = "record", check_date: bo
         F.when(~long_enough, F.lit("short_record"))
         .when(~temp_ok, F.lit("bad_temperature"))
     )
+    ok = long_enough & temp_ok
     if check_date:
         reason = reason.when(obs_date.isNull(), F.lit("bad_date"))
+        ok = ok & obs_date.isNotNull()
     return (
         records.withColumn("station", _field(r, 4, 10))
         .withColumn("year", _field(r, 15, 19))
@@ -199,6 +212,7 @@ def parse_weather(records: DataFrame, record_col: str = "record", check_date: bo
         .withColumn("temperature", F.when(long_enough & temp_ok, temp_text.try_cast("int")))
         .withColumn("quality", _field(r, 92, 93))
         .withColumn("reason", reason)
+        .withColumn(_OK, F.coalesce(ok, F.lit(False)))
     )
 
 
@@ -273,4 +287,5 @@ def parse_loans(lines: DataFrame) -> DataFrame:
         )
         .withColumn("action", action)
         .withColumn("reason", reason)
+        .withColumn(_OK, F.coalesce(well_formed, F.lit(False)))
     )
