@@ -23,7 +23,7 @@ from linemill.operators.records import (
 from linemill.operators.selection import values_at_positions
 from linemill.session import scratch_path
 from linemill.sources.outputs import RejectCounter, job_folder, store, store_reject_counts
-from linemill.sources.sinks import write_kv, write_sharded
+from linemill.sources.sinks import write_kv, write_ordered_shards, write_sharded
 from linemill.sources.tables import read_table
 
 VALUES = "int_values"
@@ -242,9 +242,9 @@ def pair_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     Positions come from one global numbering, so a shard holding a third of the rows is
     still sorted by many tasks.  The numbered rows are stored in ``out_dir/numbered``;
-    ``out_dir/text`` gets three files, file k holding shard k as ``first TAB second`` in
-    position order.  A file is written by one task, so each writer only streams rows
-    that are already in order.
+    ``out_dir/text/shard=<k>`` holds shard k as ``first TAB second`` in position order,
+    as part files written by many tasks that concatenate in name order (one file per
+    shard would put a third of the data through one writer).
     """
     out = job_folder(spark, "pair_shards", out_dir)
     p = pairs(spark, data_dir).withColumn("shard", shard_of("first", SHARDS))
@@ -252,5 +252,5 @@ def pair_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         p, ["shard"], [F.col("first").asc(), F.col("second").desc()], tie_breakers=["src_file", "byte_offset"]
     )
     stored = store(numbered.select("shard", "pos", "first", "second"), f"{out}/numbered")
-    write_sharded(stored, f"{out}/text", "shard", ["first", "second"], ["pos"], SHARDS)
+    write_ordered_shards(stored, f"{out}/text", "shard", ["first", "second"], ["pos"])
     return stored

@@ -1,6 +1,6 @@
 """Reading inputs and writing text outputs."""
 
-from linemill.sources.sinks import write_kv, write_lines, write_sharded
+from linemill.sources.sinks import write_kv, write_lines, write_ordered_shards, write_sharded
 from linemill.sources.tables import read_table, union_inputs
 from linemill.sources.text_files import read_lines, read_lines_with_offsets, read_whole_files
 
@@ -12,5 +12,6 @@ __all__ = [
     "union_inputs",
     "write_kv",
     "write_lines",
+    "write_ordered_shards",
     "write_sharded",
 ]

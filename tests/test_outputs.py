@@ -100,3 +100,11 @@ def test_grandparents_and_index_reject_counts(spark, sf0001, tmp_path):
         "SELECT count(*) FROM keyed_docs WHERE line <> '' AND rtrim(line, ' ') = ''"
     ).fetchone()[0]
     assert sum(_rejected(spark, os.path.join(out, "rejected")).values()) == spaces
+
+
+def test_pair_shards_write_each_shard_in_order(spark, sf0001, tmp_path):
+    out = str(tmp_path / "ps")
+    rows = integers.pair_shards(spark, sf0001, out).collect()
+    for k in range(3):
+        want = [f"{r.first}\t{r.second}" for r in sorted((r for r in rows if r.shard == k), key=lambda r: r.pos)]
+        assert _lines(os.path.join(out, "text", f"shard={k}")) == want
