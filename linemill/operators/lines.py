@@ -3,7 +3,7 @@
 Lines end at LF, CRLF or a lone CR; the terminator is not part of the line, a final
 terminator adds no line and an empty body has none.  A byte-order mark at the start of
 a body is removed from the first line but still counted in later lines' byte offsets,
-the way a Hadoop-style line reader reports them.
+so an offset always points at the line's first byte in the file.
 
 The split is a built-in regular expression; each line is exploded from its own body, so
 no shuffle is needed.  Byte offsets are running sums of the pieces' UTF-8 lengths inside

@@ -95,15 +95,15 @@ def count_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def count_by_key_as_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The per-key count the original program prints, kept for comparison.
-
-    Its reducer adds one per incoming value rather than the values themselves, and it
-    also runs as the combiner.  Each map-side group therefore reaches the reducer as a
-    single value and the printed figure is the number of input splits that hold the key,
-    not the number of lines.  This job reproduces that: keys are counted once per input
-    partition, then those partial results are counted.  The figure depends on how the
-    input is split and is not a line count; ``count_by_key`` is the true count.  Lines
-    of only commas, which stop the original program, are set aside.
+    """Per-key figure of a count whose reducer also runs as its combiner, for comparison.
+
+    A reducer that adds one per incoming value, rather than adding the values, gives the
+    true count only without a combiner.  Run as the combiner too, each map-side group
+    reaches it as a single value, so the figure is the number of input splits that hold
+    the key, not the number of lines.  This job computes that figure: keys are counted
+    once per input partition, then those partial results are counted.  It depends on
+    how the input is split and is not a line count; ``count_by_key`` is the true count.
+    Lines of only commas, which such a job cannot key, are set aside.
     """
     keyed = accepted(keyed_lines(spark, data_dir)).withColumn("_split", F.spark_partition_id())
     partials = keyed.groupBy("key", "_split").agg(F.count(F.lit(1)).alias("_lines"))
