@@ -80,3 +80,30 @@ def test_key_count_stream_quarantines_only_commas(spark, tmp_path):
     assert sorted(map(tuple, got.select("key", "n").collect())) == [("", 1), ("S1", 2), ("s1", 1)]
     q = spark.read.parquet(os.path.join(state, "quarantine")).select(F.col("line")).collect()
     assert sorted(r.line for r in q) == [",", ",,"]
+
+
+def _weather_record(year: str, temp: str) -> str:
+    # A made-up fixed-width record: year at [15,19), temperature at [87,92), quality 1.
+    r = list("0" * 93)
+    r[15:19] = year
+    r[87:92] = temp
+    r[92] = "1"
+    return "".join(r)
+
+
+def test_late_weather_file_is_merged_and_counted(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    schema = "src_file string, byte_offset bigint, record string"
+
+    def land(name, rows):
+        spark.createDataFrame([(name, i, r) for i, r in enumerate(rows)], schema).write.mode("append").parquet(landing)
+
+    land("obs/2000/a.txt", [_weather_record("2000", "+0100"), _weather_record("2000", "+0150"), "short"])
+    jobs.yearly_max_temperature(spark, landing, state)
+    land("obs/1990/b.txt", [_weather_record("1990", "+0300"), _weather_record("1990", "+9999")])
+    final = jobs.yearly_max_temperature(spark, landing, state)
+    assert sorted(map(tuple, final.select("year", "max_temperature").collect())) == [("1990", 300), ("2000", 150)]
+    late = jobs.late_file_counts(spark, state).agg(F.sum("files"), F.sum("late_files")).first()
+    assert tuple(late) == (2, 1)
+    q = spark.read.parquet(os.path.join(state, "quarantine")).collect()
+    assert [r.line for r in q] == ["short"]
