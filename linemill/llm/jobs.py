@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.llm.language_id import fit_language_model, label_languages
+from linemill.llm.packing import pack_documents
 from linemill.sources.tables import read_table
 
 
+def word_tokenizer() -> str:
+    """File of the word tokenizer in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
 def fold(column: str, folds: int) -> Column:
     """Fold of a row by the CRC-32 of its id's decimal digits; nulls are in fold 0."""
     return F.coalesce(F.pmod(F.crc32(F.col(column).cast("string")), F.lit(folds)), F.lit(0))
@@ -27,3 +35,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("lang_score").alias("score"),
         F.col("lang_spans").alias("spans"),
     )
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 4,096 tokens."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return pack_documents(docs, word_tokenizer())
