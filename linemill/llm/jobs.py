@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.language_id import fit_language_model, label_languages
 from linemill.llm.packing import pack_documents
+from linemill.llm.toxicity import fit_toxicity_model, score_toxicity
 from linemill.sources.tables import read_table
 
 
@@ -41,3 +42,31 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 4,096 tokens."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return pack_documents(docs, word_tokenizer())
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int = 12_000
+) -> DataFrame:
+    """Texts of about ``max_rows`` labelled documents, spread evenly over the labels.
+
+    The sample's ids are few whatever the size of the tables, so they are sent to the texts.
+    """
+    known = labels.where(F.col(label_col).isNotNull()).select("doc_id", label_col)
+    share = min(1.0, max_rows / max(1, known.count()))
+    drawn = known.where(
+        F.pmod(F.xxhash64("doc_id", F.lit(23)), F.lit(1_000_000)) < int(1_000_000 * share)
+    )
+    return docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from two of three folds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    labels = read_table(spark, data_dir, "labels", "doc_id", "toxic")
+    model = fit_toxicity_model(labelled_sample(docs, labels.where(fold("doc_id", 3) != 1), "toxic"))
+    return score_toxicity(docs, model).select(
+        "doc_id",
+        (fold("doc_id", 3) == 1).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        F.col("toxic_pred").alias("predicted"),
+    )
