@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from linemill.llm.language_id import fit_language_model, label_languages
 from linemill.llm.packing import pack_documents
+from linemill.llm.quality_rules import apply_quality_rules
+from linemill.llm.secret_scan import BASE_KINDS, scan_secrets
 from linemill.llm.toxicity import fit_toxicity_model, score_toxicity
 from linemill.sources.tables import read_table
 
@@ -70,3 +72,51 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         F.col("toxic_pred").alias("predicted"),
     )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets of every document: counts and a digest for the basic kinds, and all spans."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    found = scan_secrets(docs)
+    spans = F.col("secrets")
+    base = F.filter(spans, lambda s: s["kind"].isin(BASE_KINDS))
+
+    def listed(some: Column) -> Column:
+        return F.array_join(
+            F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ","
+        )
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(spans, lambda s: s["kind"] == kind)).cast("bigint")
+
+    return found.select(
+        "doc_id",
+        *(count(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(spans).alias("spans"),
+    )
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is worth keeping, with the counts that it was judged by.
+
+    Texts of under ten words, and those with more than a fifth of their words in repeated
+    passages, fail before any rule is asked.
+    """
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    counts = F.col("counts")
+    failed = (counts["n_words"] < 10) | (100 * counts["n_repeat_words"] > 20 * counts["n_words"])
+    return (
+        apply_quality_rules(docs)
+        .withColumn("base_failed", failed)
+        .select(
+            "doc_id",
+            "counts.n_words",
+            "counts.word_chars",
+            "counts.n_symbols",
+            "counts.n_dup_lines",
+            "counts.n_repeat_words",
+            "base_failed",
+            (~F.col("base_failed") & F.col("kept")).alias("kept"),
+        )
+    )
