@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.llm.html_extraction import extract_main_text
 from linemill.llm.language_id import fit_language_model, label_languages
 from linemill.llm.packing import pack_documents
 from linemill.llm.quality_rules import apply_quality_rules
 from linemill.llm.secret_scan import BASE_KINDS, scan_secrets
+from linemill.llm.sentencepiece_codec import decode_pieces, encode_pieces
 from linemill.llm.toxicity import fit_toxicity_model, score_toxicity
 from linemill.sources.tables import read_table
 
@@ -120,3 +122,26 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
             (~F.col("base_failed") & F.col("kept")).alias("kept"),
         )
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = read_table(spark, data_dir, "pages", "page_id", "url", "html")
+    return extract_main_text(pages).select(
+        "page_id",
+        "url",
+        F.col("main_text").alias("text"),
+        F.char_length("main_text").cast("bigint").alias("n_chars"),
+    )
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether decoding them gives the text again."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_pieces(encode_pieces(docs, model), model).select(
+        "doc_id",
+        F.size("piece_ids").cast("bigint").alias("n_pieces"),
+        "piece_ids",
+        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
+    )

@@ -9,7 +9,7 @@ no task sees more than one group at a time.
 
 from __future__ import annotations
 
-import os
+import struct
 import zlib
 from collections.abc import Iterator, Sequence
 from functools import cache
@@ -20,49 +20,70 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.word_table import slices
+MAX_WORDS = 800_000
 
-MAX_WORDS = 300_000
+_LAST_PLAIN_LETTER = "\u024f"
+_TRAILING_MARKS = ",.;:!?%&$*#|"
 
 
-@cache
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
+def _byte_letters() -> dict[int, str]:
+    """The characters by which byte-level vocabularies write the 256 bytes: printable Latin-1
+    characters stand for themselves, the others for the code points from 256 on, in order."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [b for b in range(256) if b not in printable]
+    return {b: chr(256 + i) for i, b in enumerate(others)}
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-    return Tokenizer.from_file(path)
 
+_BYTE_LETTERS = _byte_letters()
 
-class _WordTokens(dict):
-    """Token ids of words as little-endian 32-bit numbers, made in one call for all new words."""
+
+def _packed(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+class WordTokens(dict):
+    """Token ids of words as little-endian 32-bit numbers, found on first sight.
+
+    Most words are plain letters with marks behind.  Those two parts are tokenised apart anyway,
+    and the letters can go straight to the vocabulary's merges, which takes half the time of the
+    way through the tokenizer's normaliser.
+    """
 
     def __init__(self, path: str) -> None:
+        from tokenizers import Tokenizer
+
         super().__init__()
-        self.path = path
+        self.tokenizer = Tokenizer.from_file(path)
+        self.merges = self.tokenizer.model
 
-    def learn(self, texts: list[list[str]]) -> None:
-        if len(self) > MAX_WORDS:
-            self.clear()
-        new = list(set().union(*texts).difference(self))
-        coded = _tokenizer(self.path).encode_batch_fast(new, add_special_tokens=False)
-        self.update((w, np.array(c.ids, "<u4").tobytes()) for w, c in zip(new, coded))
+    def __missing__(self, word: str) -> bytes:
+        letters = word.lower().rstrip(_TRAILING_MARKS)
+        if not letters.isalpha() or max(letters) > _LAST_PLAIN_LETTER:
+            ids = _packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+        elif letters == word:
+            spelt = letters if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+            ids = _packed([token.id for token in self.merges.tokenize(spelt)])
+        else:
+            marks = word[len(word.rstrip(_TRAILING_MARKS)) :]
+            ids = self[letters] + (self[marks] if marks else b"")
+        self[word] = ids
+        return ids
 
 
-_word_tokens = cache(_WordTokens)
+_word_tokens = cache(WordTokens)
 
 
 def token_ids(texts: Sequence[str], tokenizer_file: str) -> Iterator[bytes]:
     """Token ids of each whole text, as little-endian unsigned 32-bit numbers.
 
-    For tokenizers that drop white space and never join what it parts: each distinct word is
-    then encoded once, and a text's ids are those of its words in a row.
+    For byte-level tokenizers that lower the case, drop white space and part letters from marks:
+    each distinct word is then encoded once, and a text's ids are those of its words in a row.
     """
     known = _word_tokens(tokenizer_file)
-    for part in slices(texts):
-        words = [t.replace("\n", " ").split(" ") for t in texts[part]]
-        known.learn(words)
-        for own in words:
-            yield b"".join(map(known.__getitem__, own))
+    for text in texts:
+        if len(known) > MAX_WORDS:
+            known.clear()
+        yield b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 def tokenized_pieces(
