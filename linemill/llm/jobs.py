@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.html_extraction import extract_main_text
 from linemill.llm.language_id import fit_language_model, label_languages
+from linemill.llm.ngram_join import link_similar
 from linemill.llm.packing import pack_documents
 from linemill.llm.quality_rules import apply_quality_rules
 from linemill.llm.secret_scan import BASE_KINDS, scan_secrets
@@ -145,3 +146,9 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
         "piece_ids",
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trip"),
     )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every document by links of nine tenths likeness in runs of three words."""
+    docs = read_table(spark, data_dir, "documents", "doc_id", "text")
+    return link_similar(docs, size=3, percent=90)
