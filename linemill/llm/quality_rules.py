@@ -23,38 +23,28 @@ WINDOW = 5
 
 def repeated_words(found: Column) -> Column:
     """Number of words in windows of five words that occur twice or more, first ones included."""
-    windows = F.when(
-        F.size(found) >= WINDOW,
-        F.transform(
-            F.sequence(F.lit(0), F.size(found) - WINDOW),
-            lambda i: F.xxhash64(*(found[i + k] for k in range(WINDOW))),
-        ),
-    ).otherwise(F.array().cast("array<bigint>"))
+
+    def windows(hashes: Column) -> Column:
+        return F.when(
+            F.size(hashes) >= WINDOW,
+            F.transform(
+                F.sequence(F.lit(0), F.size(hashes) - WINDOW),
+                lambda i: F.xxhash64(*(hashes[i + k] for k in range(WINDOW))),
+            ),
+        ).otherwise(F.array().cast("array<bigint>"))
 
     def places(hashes: Column) -> Column:
         """Start of every window whose hash occurs elsewhere, ascending."""
         ordered = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return let(
+        again = let(
             ordered,
-            lambda o: F.sort_array(
-                F.transform(
-                    F.filter(
-                        F.transform(
-                            o,
-                            lambda w, k: F.struct(
-                                w["i"].alias("i"),
-                                (
-                                    F.coalesce(F.get(o, k - 1)["h"] == w["h"], F.lit(False))
-                                    | F.coalesce(F.get(o, k + 1)["h"] == w["h"], F.lit(False))
-                                ).alias("again"),
-                            ),
-                        ),
-                        lambda w: w["again"],
-                    ),
-                    lambda w: w["i"],
-                )
+            lambda o: F.filter(
+                o,
+                lambda w, k: F.coalesce(F.get(o, k + 1)["h"] == w["h"], F.lit(False))
+                | F.coalesce(F.get(o, k - 1)["h"] == w["h"], F.lit(False)),
             ),
         )
+        return F.sort_array(again["i"])
 
     def covered(starts: Column) -> Column:
         """Words in the windows; each adds those up to the next window's start."""
@@ -68,7 +58,7 @@ def repeated_words(found: Column) -> Column:
         )
 
     return let(
-        windows,
+        let(F.transform(found, lambda word: F.xxhash64(word)), windows),
         lambda hashes: F.when(
             F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("bigint")
         ).otherwise(let(places(hashes), covered)),
@@ -131,7 +121,7 @@ RULES = [
     Rule("word_length", lambda t, c: ~(c["word_chars"] / F.greatest(c["n_words"], F.lit(1))).between(2, 20)),
     Rule("repeated_lines", lambda t, c: (c["n_dup_lines"] > 3) & (10 * c["n_dup_lines"] > 3 * c["n_lines"])),
     Rule("capitals", lambda t, c: _share(t, r"\p{Lu}", c["word_chars"]) > 0.4),
-    Rule("letters", lambda t, c: _share(t, r"\p{L}", c["word_chars"]) < 0.5),
+    Rule("letters", lambda t, c: F.char_length(F.regexp_replace(t, r"\P{L}+", "")) < 0.5 * c["word_chars"]),
     Rule("digits", lambda t, c: _share(t, r"\p{Nd}", c["word_chars"]) > 0.3),
     Rule("bullets", lambda t, c: _share(t, r"(?m)^\s*[-*•]", c["n_lines"]) > 0.9),
     Rule("ellipses", lambda t, c: _share(t, r"(?m)(\.\.\.|…)\s*$", c["n_lines"]) > 0.3),
