@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from linemill.llm.storage import stored
 
-#: Part of the prefix by which the first order's one is longer, so that the next can choose.
+#: Share of its length by which the first order's prefix is longer, so that the next can choose.
 SLACK = 0.5
 SKETCH_WORDS = 4
 
@@ -88,29 +88,46 @@ def shingle_sets(texts: Sequence[str], size: int, max_chars: int = 500_000) -> I
 
 def prefix_size(n: int, percent: int) -> int:
     """Tokens of a set of ``n`` of which a set that is alike enough has one among its own first."""
-    return n + (percent * n + 99) // -100 + 1
+    return n - (percent * n + 99) // 100 + 1
+
+
+def spare_tokens(n: int, percent: int) -> int:
+    """How much longer the first order's prefix is.  It never falls as sets grow."""
+    return min(int(SLACK * prefix_size(n, percent)), (percent * n + 99) // 100 - 1)
+
+
+def joined_tokens(n: int, percent: int) -> tuple[int, int]:
+    """Length of the first order's prefix, and how many of its rarest tokens to join on.
+
+    The prefixes of two sets that are alike enough share one token more than the smaller set's
+    spare ones.  So each may leave out as many as its smallest possible partner has to spare.
+    """
+    longer = prefix_size(n, percent) + spare_tokens(n, percent)
+    return longer, longer - spare_tokens((percent * n + 99) // 100, percent)
 
 
 def _described(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """A row for each text: its set's size, digest, sketch and longer prefix."""
+    """A row for each text: its set's size, digest and sketch, and the tokens to choose from."""
     for batch in batches:
-        n, digest, sketch, tokens = [], [], [], []
+        n, keep, digest, sketch, tokens = [], [], [], [], []
         for own in shingle_sets([t or "" for t in batch["text"].to_pylist()], size):
-            least = prefix_size(len(own), percent) if len(own) else 0
+            longer, joined = joined_tokens(len(own), percent) if len(own) else (0, 0)
             n.append(len(own))
+            keep.append(joined)
             digest.append((_mixed(own).sum(), _mixed(own * _SECOND).sum()))
             odd = np.bincount((own >> np.uint64(56)).astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
             sketch.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
-            tokens.append(own[: least + int(SLACK * least)].view(np.int64))
+            tokens.append(own[:longer].view(np.int64))
         yield pa.RecordBatch.from_arrays(
             [
                 batch["id"],
                 pa.array(n, pa.int64()),
+                pa.array(keep, pa.int32()),
                 *(pa.array(np.array(d, np.uint64).view(np.int64)) for d in zip(*digest)),
                 *(pa.array(np.array(s)) for s in zip(*sketch)),
                 pa.array(tokens, pa.list_(pa.int64())),
             ],
-            names=["id", "n", "d1", "d2", *(f"s{k}" for k in range(SKETCH_WORDS)), "tokens"],
+            names=["id", "n", "keep", "d1", "d2", *(f"s{k}" for k in range(SKETCH_WORDS)), "tokens"],
         )
 
 
@@ -222,29 +239,28 @@ def link_similar(
     described = stored(
         texts.mapInArrow(
             lambda batches: _described(batches, size, percent),
-            f"id {kind}, n long, d1 long, d2 long, {', '.join(s + ' long' for s in sketch)}, tokens array<long>",
+            f"id {kind}, n long, keep int, d1 long, d2 long, {', '.join(s + ' long' for s in sketch)}, tokens array<long>",
         ),
         "described",
     )
     classes = stored(
         described.where("n > 0 and id is not null")
         .groupBy("d1", "d2")
-        .agg(F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in ("n", *sketch, "tokens"))),
+        .agg(F.min("id").alias("id"), *(F.any_value(c).alias(c) for c in ("n", "keep", *sketch, "tokens"))),
         "classes",
     )
 
     posted = classes.select("id", F.explode("tokens").alias("token"))
     shared = posted.groupBy("token").agg(F.count("*").alias("times")).where("times > 1")
-    least = F.col("n") - F.ceil(percent * F.col("n") / 100) + 1
     alone = F.size("tokens") - F.size("common")
     index = stored(
-        posted.join(shared, "token")
+        posted.join(shared.hint("merge"), "token")
         .groupBy("id")
         .agg(F.sort_array(F.collect_list(F.struct("times", "token"))).alias("common"))
-        .join(classes, "id")
+        .join(classes.hint("merge"), "id")
         .withColumn("alone", alone)
-        .where(F.col("alone") < least)
-        .select("id", "n", *sketch, "alone", F.explode(F.slice("common", F.lit(1), (least - F.col("alone")).cast("int"))).alias("c"))
+        .where("alone < keep")
+        .select("id", "n", *sketch, "alone", F.explode(F.expr("slice(common, 1, keep - alone)")).alias("c"))
         .select("id", "n", *sketch, "alone", "c.token"),
         "index",
     )

@@ -107,7 +107,9 @@ class PieceCodec(dict):
         return b"".join(map(self.written.__getitem__, ids)).decode(errors="replace")[1:]
 
 
-_codec = cache(PieceCodec.from_file)
+@cache
+def _codec(model_file: str) -> PieceCodec:
+    return PieceCodec.from_file(model_file)
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
