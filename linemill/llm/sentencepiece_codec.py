@@ -15,7 +15,9 @@ import re
 from collections.abc import Iterable, Sequence
 from functools import cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ class PieceCodec(dict):
                 pieces.append((i, model.id_to_piece(i), model.get_score(i)))
         return cls(pieces, byte_ids)
 
-    def __missing__(self, unit: str) -> list[int]:
-        self[unit] = ids = self.segment(unit)
+    def __missing__(self, word: str) -> bytes:
+        self[word] = ids = np.array(self.segment(" " + word), np.int32).tobytes()
         return ids
 
     def segment(self, unit: str) -> list[int]:
@@ -96,15 +98,27 @@ class PieceCodec(dict):
             end -= size
         return ids[::-1]
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text; a space is put in front, as for the words within."""
         if len(self) > MAX_WORDS:
             self.clear()
-        return [i for unit in _UNITS.findall(" " + text) for i in self[unit]] if text else []
-
-    def decode(self, ids: Iterable[int]) -> str:
-        """The text of some ids, without the space in front; bytes that aren't UTF-8 are marked."""
-        return b"".join(map(self.written.__getitem__, ids)).decode(errors="replace")[1:]
+        if not text:
+            return np.zeros(0, np.int32)
+        if "  " in text or text[0] == " " or text[-1] == " ":
+            words = [unit[1:] for unit in _UNITS.findall(" " + text)]
+        else:
+            words = text.split(" ")
+        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
+        """Texts of lists of ids, without the space in front; bytes that aren't UTF-8 are marked."""
+        spelt = pa.array([self.written.get(i, b"") for i in range(max(self.written) + 1)], pa.binary())
+        lists = pa.ListArray.from_arrays(ids.offsets, spelt.take(ids.values))
+        whole = pc.binary_replace_slice(pc.binary_join(lists, b""), 0, 1, b"")
+        try:
+            return whole.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([t.decode(errors="replace") for t in whole.to_pylist()], pa.string())
 
 
 @cache
@@ -119,7 +133,9 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> D
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         codec = _codec(model_file)
-        return pa.array([codec.encode(t or "") for t in column.to_pylist()], pa.list_(pa.int32()))
+        found = [codec.encode(text or "") for text in column.to_pylist()]
+        offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))
 
     return docs.withColumn("piece_ids", encode.asNondeterministic()(F.col(text_col).cast("string")))
 
@@ -130,7 +146,8 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids")
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        codec = _codec(model_file)
-        return pa.array([codec.decode(ids or []) for ids in column.to_pylist()], pa.string())
+        if column.null_count:
+            column = pa.array([ids or [] for ids in column.to_pylist()], column.type)
+        return _codec(model_file).decode(column)
 
     return docs.withColumn("decoded", decode.asNondeterministic()(F.col(ids_col)))
