@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.dates import utc_day
 from linemill.functions.text import strip_bom
 from linemill.operators import incremental, sketches
 from linemill.operators.records import (
@@ -147,7 +148,7 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     the day sketches, so the lines are read once.
     """
     keyed = accepted(keyed_lines(spark, data_dir, "landed_at")).withColumn(
-        "day", F.to_date(F.col("landed_at"))
+        "day", utc_day("landed_at")
     )
     est = sketches.distinct_by_group(keyed, "day", "key")
     return est.select("day", F.col("estimate").cast("bigint").alias("keys_est"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linemill.functions.dates import utc_day
 from linemill.functions.text import (
     LINE_PIECE_PATTERN,
     folder_of,
@@ -22,14 +23,14 @@ from linemill.operators.lines import file_lines as split_lines
 from linemill.operators.ordering import global_row_number
 from linemill.sources.outputs import job_folder, store
 from linemill.sources.sinks import write_kv, write_lines
-from linemill.sources.tables import read_table, spread
+from linemill.sources.tables import read_table
 
 TABLE = "prose_files"
 
 
 def prose(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    """The prose files, narrowed to ``columns`` and spread over the cores."""
-    return spread(read_table(spark, data_dir, TABLE, *(columns or ("path", "body"))))
+    """The prose files, narrowed to ``columns``."""
+    return read_table(spark, data_dir, TABLE, *(columns or ("path", "body")))
 
 
 # ---------------------------------------------------------------- counts
@@ -305,7 +306,7 @@ def word_count_merge(spark: SparkSession, data_dir: str, table_path: str | None
     before is skipped and a re-run over the same table changes nothing.  Consecutive
     days may be merged in one step; each is still logged on its own.
     """
-    files = prose(spark, data_dir, "path", "body", "landed_at").withColumn("day", F.to_date("landed_at"))
+    files = prose(spark, data_dir, "path", "body", "landed_at").withColumn("day", utc_day("landed_at"))
     table = (
         incremental.StoredTable(spark, table_path)
         if table_path

@@ -8,7 +8,7 @@ usable when its temperature is not the missing marker 9999 and its quality code
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import incremental, sketches
@@ -44,9 +44,12 @@ def readings(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     return usable(records(spark, data_dir, *extra))
 
 
-def _distinct_records(df: DataFrame) -> DataFrame:
-    """One row per (src_file, byte_offset): rows equal in both are copies of one record."""
-    return df.dropDuplicates(["src_file", "byte_offset"])
+def _distinct_records(df: DataFrame, *extra: Column) -> DataFrame:
+    """One row per (src_file, byte_offset): rows equal in both are copies of one record.
+
+    Only the fields that the climate jobs use are kept, so the raw record isn't shuffled.
+    """
+    return df.select("src_file", "byte_offset", "station", "year", "temperature", *extra).distinct()
 
 
 def parse_weather(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
@@ -114,9 +117,9 @@ def station_year_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_climatology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and calendar month: mean and sample spread over all years."""
-    r = _distinct_records(readings(spark, data_dir))
-    month = F.substring("record", 20, 2).cast("int")
-    return r.groupBy("station", month.alias("month")).agg(
+    month = F.substring("record", 20, 2).try_cast("int").alias("month")
+    r = _distinct_records(readings(spark, data_dir), month).where(F.col("month").between(1, 12))
+    return r.groupBy("station", "month").agg(
         F.avg("temperature").alias("mean_temperature"),
         F.stddev_samp("temperature").alias("stddev_temperature"),
         F.count_distinct("year").alias("years"),
@@ -132,12 +135,11 @@ def temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_holders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, every station whose usable reading equals the year's maximum, with the
     number of distinct observation times at which it did."""
-    r = readings(spark, data_dir)
+    time = F.substring("record", 16, 12).alias("time")
+    r = readings(spark, data_dir).select("year", "station", "temperature", time).distinct()
     yearly = r.groupBy("year").agg(F.max("temperature").alias("max_temperature"))
     at_max = r.join(yearly, "year").filter(F.col("temperature") == F.col("max_temperature"))
-    return at_max.groupBy("year", "station", "max_temperature").agg(
-        F.count_distinct(F.substring("record", 16, 12)).alias("times")
-    ).select("year", "station", "max_temperature", "times")
+    return at_max.groupBy("year", "station", "max_temperature").agg(F.count("time").alias("times")).select("year", "station", "max_temperature", "times")
 
 
 def reading_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -197,7 +199,7 @@ def _latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def global_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable readings numbered 1..N in ascending temperature order."""
-    r = readings(spark, data_dir)
+    r = readings(spark, data_dir).select("temperature", "station", "src_file", "byte_offset")
     numbered = number_rows(r, ["temperature"], tie_breakers=["src_file", "byte_offset"])
     return numbered.select("pos", "temperature", "station", "src_file", "byte_offset")
 

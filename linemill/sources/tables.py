@@ -17,23 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *columns: str) ->
     return df.select(*columns) if columns else df
 
 
-def spread(df: DataFrame, *keys: str) -> DataFrame:
-    """Give a narrow scan enough partitions to use every core.
-
-    Small inputs often arrive as one Parquet row group and so as one task; large inputs
-    already have many splits and are returned unchanged, so no shuffle is added where
-    the scan itself is parallel.  Worth it only when the per-row work is heavy (cutting
-    whole files into lines and tokens): Catalyst pushes filters below the repartition,
-    so for line tables whose jobs parse and filter it would add a shuffle and no
-    parallelism.
-    """
-    spark = df.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
-
-
 def union_inputs(*dfs: DataFrame) -> DataFrame:
     """UNION ALL of several inputs with the same columns (matched by name); duplicates kept."""
     return reduce(DataFrame.unionByName, dfs)

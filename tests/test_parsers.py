@@ -128,3 +128,17 @@ def test_parse_loans_classifies_lines(spark):
     assert got[6][2] == "header"
     assert got[7][2] == "empty"
     assert got[8][2] == "malformed"
+
+
+def test_utc_day_ignores_the_session_time_zone(spark):
+    from linemill.functions.dates import utc_day
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    moments = spark.sql("select timestamp_seconds(s) t from values (-1L), (0L), (86399L), (86400L) v(s)")
+    try:
+        for name in ("UTC", "Asia/Tokyo", "America/Los_Angeles"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            days = [str(r[0]) for r in moments.select(utc_day("t")).collect()]
+            assert days == ["1969-12-31", "1970-01-01", "1970-01-01", "1970-01-02"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
