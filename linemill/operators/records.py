@@ -116,14 +116,14 @@ def _int_defect(tokens: list[Column], value_ok: Column, line: Column) -> Column:
     any_bad_shape = F.lit(False)
     for p, s in zip(present, shaped):
         any_bad_shape = any_bad_shape | (p & ~s)
-    all_shaped = F.lit(True)
-    for p, s in zip(present, shaped):
-        all_shaped = all_shaped & p & s
+    too_large = F.lit(False)
+    for t, p in zip(tokens, present):
+        too_large = too_large | (p & parse_int32(t).isNull())
     return (
         F.when(value_ok, F.lit(None).cast("string"))
         .when(F.length(line) == 0, F.lit("empty"))
         .when(any_bad_shape, F.lit("not_integer"))
-        .when(all_shaped, F.lit("out_of_range"))
+        .when(too_large, F.lit("out_of_range"))
         .otherwise(F.lit("other"))
     )
 

@@ -76,7 +76,8 @@ classed AS (
          WHEN length(line) = 0 THEN 'empty'
          WHEN (t1 IS NOT NULL AND NOT regexp_full_match(t1, '[+-]?[0-9]+'))
            OR (width = 2 AND t2 IS NOT NULL AND NOT regexp_full_match(t2, '[+-]?[0-9]+')) THEN 'not_integer'
-         WHEN t1 IS NOT NULL AND (width = 1 OR t2 IS NOT NULL) THEN 'out_of_range'
+         WHEN (t1 IS NOT NULL AND try_cast(ltrim(t1, '+') AS INTEGER) IS NULL)
+           OR (width = 2 AND t2 IS NOT NULL AND try_cast(ltrim(t2, '+') AS INTEGER) IS NULL) THEN 'out_of_range'
          ELSE 'other' END AS cls
   FROM both_kinds)
 SELECT src_file, kind, count(*) AS lines,

@@ -59,8 +59,12 @@ def merge_stream(
     ``side_work(batch, batch_id)`` runs first for outputs such as quarantine tables; it
     must itself be idempotent per batch id (for example overwrite a per-batch folder).
     The query processes what has landed and stops (``availableNow``); running it again
-    with the same ``checkpoint`` picks up files that landed since.
+    with the same ``checkpoint`` picks up files that landed since.  A table that holds batches
+    is refused without the checkpoint that they came by: batch numbers would start anew, and new
+    files would be taken for merged ones.
     """
+    if table.version() and not table.exists(checkpoint):
+        raise RuntimeError(f"{table.path} was filled by a stream whose checkpoint isn't at {checkpoint}")
 
     def write(batch: DataFrame, n: int) -> None:
         bid = batch_id(n)

@@ -8,9 +8,12 @@ import os
 from pyspark.sql import functions as F
 
 import oracle
+import pytest
 from linemill.operators import text
+from linemill.operators.incremental import StoredTable, merge_sum
 from linemill.plans import loans, loans_sql
 from linemill.streaming import jobs
+from linemill.streaming.landing import merge_stream
 
 
 def _rows(df):
@@ -107,3 +110,22 @@ def test_late_weather_file_is_merged_and_counted(spark, tmp_path):
     assert tuple(late) == (2, 1)
     q = spark.read.parquet(os.path.join(state, "quarantine")).collect()
     assert [r.line for r in q] == ["short"]
+
+
+def test_overlapping_batches_are_refused(spark):
+    table = StoredTable.create(spark, "overlap")
+    rows = spark.createDataFrame([("k", 1)], "key string, n long")
+    add = lambda old, new: merge_sum(old, new, ["key"], ["n"])
+    assert table.merge(["a"], rows, add)
+    with pytest.raises(ValueError):
+        table.merge(["a", "b"], rows, add)
+    assert not table.merge(["a"], rows, add)
+    assert table.merge(["b"], rows, add)
+    assert [tuple(r) for r in table.read().collect()] == [("k", 2)]
+
+
+def test_a_stream_without_its_checkpoint_is_refused(spark, tmp_path):
+    table = StoredTable.create(spark, "orphan")
+    table.merge(["batch-0"], spark.createDataFrame([("k", 1)], "key string, n long"), lambda old, new: new)
+    with pytest.raises(RuntimeError):
+        merge_stream(None, str(tmp_path / "lost"), table, lambda b: b, lambda old, new: new)

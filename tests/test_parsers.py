@@ -5,6 +5,7 @@ All lines here are made up for the test.
 
 from __future__ import annotations
 
+from linemill.operators import records
 from linemill.operators.records import (
     first_field,
     parse_edges,
@@ -142,3 +143,14 @@ def test_utc_day_ignores_the_session_time_zone(spark):
             assert days == ["1969-12-31", "1970-01-01", "1970-01-01", "1970-01-02"]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_a_lone_number_beyond_32_bits_is_out_of_range(spark):
+    lines = [("f", 0, "99999999999"), ("f", 12, "5"), ("f", 14, "5 99999999999"), ("f", 28, "x 99999999999")]
+    parsed = records.parse_int_pairs(spark.createDataFrame(lines, "src_file string, byte_offset long, line string"))
+    assert {r["line"]: r["reason"] for r in parsed.collect()} == {
+        "99999999999": "out_of_range",
+        "5": "other",
+        "5 99999999999": "out_of_range",
+        "x 99999999999": "not_integer",
+    }
