@@ -160,38 +160,24 @@ def keyed_doc_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- incremental tables
 
 
-def latest_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document id's most recently landed line (ties: greatest file, then offset),
-    maintained by merging the files into a stored table in landing order."""
-    docs = parsed_docs(spark, data_dir, "landed_at")
-    table = incremental.StoredTable.create(spark, "latest_documents")
-    return incremental.replay_files(
-        table,
-        docs,
-        lambda batch: incremental.latest_by_key(
-            batch, ["doc_id"], ["landed_at", "src_file", "byte_offset"], ["words"]
-        ),
-        lambda current, batch: incremental.merge_latest(
-            current, batch, ["doc_id"], ["landed_at", "src_file", "byte_offset"]
-        ),
-    ).select("doc_id", "src_file", "byte_offset", "landed_at", "words")
-
-
-def inverted_index_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Long-form index kept in a stored table, each keyed-document file merged once."""
-    docs = parsed_docs(spark, data_dir, "landed_at")
-    table = incremental.StoredTable.create(spark, "inverted_index_merge")
-
-    def per_file(batch: DataFrame) -> DataFrame:
-        return (
-            text.doc_words(batch, keep=("src_file",))
-            .groupBy("word", "doc_id")
-            .agg(F.count(F.lit(1)).alias("tf"), F.count_distinct("src_file").alias("files"))
-        )
-
-    return incremental.replay_files(
-        table,
-        docs,
-        per_file,
-        lambda current, batch: incremental.merge_sum(current, batch, ["word", "doc_id"], ["tf", "files"]),
-    ).select("word", "doc_id", "tf", "files")
+def latest_documents(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Each document id's most recently landed line (ties: greatest file, then offset), kept in
+    the stored table at ``table_path``, to which each file is added once."""
+    latest = incremental.latest_by_key(["doc_id"], ["landed_at", "src_file", "byte_offset"], ["words"])
+    return (
+        incremental.StoredTable(spark, table_path, latest)
+        .add_new(parsed_docs(spark, data_dir, "landed_at"), "src_file", latest)
+        .select("doc_id", "src_file", "byte_offset", "landed_at", "words")
+    )
+
+
+def inverted_index_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Long-form index kept in the stored table at ``table_path``, each file added once."""
+    fold = incremental.fold_by_key(["word", "doc_id"], {"tf": "sum", "files": "sum"})
+    return incremental.StoredTable(spark, table_path, fold).add_new(
+        parsed_docs(spark, data_dir),
+        "src_file",
+        lambda new: text.doc_words(new, keep=("src_file",))
+        .groupBy("word", "doc_id")
+        .agg(F.count(F.lit(1)).alias("tf"), F.count_distinct("src_file").alias("files")),
+    )

@@ -95,22 +95,6 @@ def count_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return counts
 
 
-def count_by_key_as_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-key figure of a count whose reducer also runs as its combiner, for comparison.
-
-    A reducer that adds one per incoming value, rather than adding the values, gives the
-    true count only without a combiner.  Run as the combiner too, each map-side group
-    reaches it as a single value, so the figure is the number of input splits that hold
-    the key, not the number of lines.  This job computes that figure: keys are counted
-    once per input partition, then those partial results are counted.  It depends on
-    how the input is split and is not a line count; ``count_by_key`` is the true count.
-    Lines of only commas, which such a job cannot key, are set aside.
-    """
-    keyed = accepted(keyed_lines(spark, data_dir)).withColumn("_split", F.spark_partition_id())
-    partials = keyed.groupBy("key", "_split").agg(F.count(F.lit(1)).alias("_lines"))
-    return partials.groupBy("key").agg(F.count(F.lit(1)).alias("n"))
-
-
 def top_borrowers(spark: SparkSession, data_dir: str, k: int = TOP_BORROWERS) -> DataFrame:
     """The ``k`` keys with the most lines: ``(rank, key, n, share)``.
 
@@ -252,25 +236,16 @@ def late_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_by_key_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Per-key counts kept in a stored table, each loan file merged once in landing order.
+    """Per-key counts kept in the stored table at ``table_path``, each loan file added once.
 
-    ``first_landed`` is the earliest landing time of a file holding the key.  The table's
-    log records the merged files, so running the job again over the same table changes
-    nothing.
+    ``first_landed`` is the earliest landing time of a file holding the key.  Running the job
+    again adds only files that have landed since.
     """
-    keyed = accepted(keyed_lines(spark, data_dir, "landed_at"))
-    table = (
-        incremental.StoredTable(spark, table_path)
-        if table_path
-        else incremental.StoredTable.create(spark, "count_by_key_merge")
-    )
-    return incremental.replay_files(
-        table,
-        keyed,
-        lambda batch: batch.groupBy("key").agg(
+    fold = incremental.fold_by_key(["key"], {"n": "sum", "first_landed": "min"})
+    return incremental.StoredTable(spark, table_path, fold).add_new(
+        accepted(keyed_lines(spark, data_dir, "landed_at")),
+        "src_file",
+        lambda new: new.groupBy("key").agg(
             F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first_landed")
         ),
-        lambda current, batch: incremental.merge_agg(
-            current, batch, ["key"], {"n": "sum", "first_landed": "min"}
-        ),
-    ).select("key", "n", "first_landed")
+    )

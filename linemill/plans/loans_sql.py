@@ -1,8 +1,7 @@
 """Reference SQL (DuckDB dialect) stating what the loan-log jobs return.
 
-Each constant is one statement over the view ``borrow_log``.  The split-dependent
-``count_by_key_as_shipped`` and the estimate of ``distinct_keys_approx`` have no
-reference statement; the tests check their bounds instead.
+Each constant is one statement over the view ``borrow_log``.  The estimate of
+``distinct_keys_approx`` has no reference statement; the tests check its bounds instead.
 """
 
 KEYS_CTE = r"""

@@ -299,26 +299,16 @@ def heavy_hitter_words(spark: SparkSession, data_dir: str, share: float = 0.001)
 
 
 def word_count_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Word counts kept in a stored table, merged one landing day (UTC) at a time.
+    """Word counts kept in the stored table at ``table_path``, each landing day (UTC) added once.
 
-    Each day's counts are added to the table; ``last_day`` is the latest day a word
-    occurred on.  The table's log records every merged day, so a day that was merged
-    before is skipped and a re-run over the same table changes nothing.  Consecutive
-    days may be merged in one step; each is still logged on its own.
+    ``last_day`` is the latest day a word occurred on.  Running the job again adds only days
+    that the table doesn't have yet.
     """
-    files = prose(spark, data_dir, "path", "body", "landed_at").withColumn("day", utc_day("landed_at"))
-    table = (
-        incremental.StoredTable(spark, table_path)
-        if table_path
-        else incremental.StoredTable.create(spark, "word_count_merge")
-    )
-    return incremental.replay(
-        table,
-        files,
+    fold = incremental.fold_by_key(["word"], {"n": "sum", "last_day": "max"})
+    return incremental.StoredTable(spark, table_path, fold).add_new(
+        prose(spark, data_dir, "path", "body", "landed_at").withColumn("day", utc_day("landed_at")),
         "day",
-        "landed_at",
-        lambda batch: text.body_words(batch, keep=("day",))
+        lambda new: text.body_words(new, keep=("day",))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"), F.max("day").alias("last_day")),
-        lambda current, batch: incremental.merge_agg(current, batch, ["word"], {"n": "sum", "last_day": "max"}),
-    ).select("word", "n", "last_day")
+    )

@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.dates import utc_day
 from linemill.operators import incremental, sketches
+from linemill.operators.lateness import file_years, late_files
 from linemill.operators.ordering import global_row_number as number_rows
 from linemill.operators.records import (
     ACCEPTED_QUALITY_CODES,
@@ -218,17 +220,19 @@ def station_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit.filter(F.col("years") >= TREND_MIN_YEARS)
 
 
-def max_temperature_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly maxima kept in a stored table, each weather file merged once in landing order."""
-    r = readings(spark, data_dir, "landed_at")
-    table = incremental.StoredTable.create(spark, "max_temperature_merge")
-    return incremental.replay_files(
-        table,
-        r,
-        lambda batch: batch.groupBy("year").agg(
+def max_temperature_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
+    """Yearly maxima kept in the stored table at ``table_path``, each weather file added once."""
+    fold = incremental.fold_by_key(["year"], {"max_temperature": "max", "files": "sum"})
+    return incremental.StoredTable(spark, table_path, fold).add_new(
+        readings(spark, data_dir),
+        "src_file",
+        lambda new: new.groupBy("year").agg(
             F.max("temperature").alias("max_temperature"), F.count_distinct("src_file").alias("files")
         ),
-        lambda current, batch: incremental.merge_agg(
-            current, batch, ["year"], {"max_temperature": "max", "files": "sum"}
-        ),
-    ).select("year", "max_temperature", "files")
+    )
+
+
+def late_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files older in observation year than some file that had landed before them."""
+    files = file_years(accepted(parse(records(spark, data_dir, "landed_at"))))
+    return late_files(files).select(utc_day("landed_at").alias("landing_day"), "src_file", "year", "newest_year")

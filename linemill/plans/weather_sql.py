@@ -92,3 +92,14 @@ DAILY_STATION_MAX_SQL = RECORDS_CTE + """
 SELECT station, obs_date AS day, max(temperature) AS max_temperature, count(*) AS readings
 FROM valid GROUP BY 1, 2
 """
+
+LATE_WEATHER_FILES_SQL = RECORDS_CTE + """
+, files AS (
+  SELECT src_file, min(landed_at) AS landed, max("year") AS "year"
+  FROM parsed WHERE ok AND obs_date IS NOT NULL GROUP BY 1),
+held AS (
+  SELECT f.src_file, f.landed, f."year", (SELECT max(g."year") FROM files g WHERE g.landed < f.landed) AS newest_year
+  FROM files f)
+SELECT CAST(landed AT TIME ZONE 'UTC' AS DATE) AS landing_day, src_file, "year", newest_year
+FROM held WHERE "year" < newest_year
+"""

@@ -5,10 +5,10 @@ table) and keeps its result in ``<state_dir>/table``, with the stream's progress
 ``<state_dir>/checkpoint``.  A call processes every file that has landed and returns
 when the stream is idle; calling it again later processes only the files that landed
 since, and a call that was killed half-way is finished by the next one without counting
-a file twice.  ``current(spark, state_dir)`` reads the published result.
+a file twice.
 
 The final table equals the batch job over all landed files, whatever the batch sizes,
-because every merge is an associative, commutative fold by key (sum or max).
+because batches are folded by key with sum or max, in any order.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from linemill.operators import incremental, text
+from linemill.operators.lateness import file_years, late_files
 from linemill.operators.records import (
     accepted,
     first_field,
@@ -43,41 +44,47 @@ RECORDS_SCHEMA = T.StructType(
         T.StructField("src_file", T.StringType()),
         T.StructField("byte_offset", T.LongType()),
         T.StructField("record", T.StringType()),
+        T.StructField("landed_at", T.TimestampType()),
     ]
 )
 
 
-def _table(spark: SparkSession, state_dir: str) -> incremental.StoredTable:
-    return incremental.StoredTable(spark, f"{state_dir.rstrip('/')}/table")
+Step = incremental.Step
 
+WORD_COUNTS = incremental.fold_by_key(["word"], {"n": "sum"})
+BIGRAM_COUNTS = incremental.fold_by_key(["first", "second"], {"n": "sum"})
+KEY_COUNTS = incremental.fold_by_key(["key"], {"n": "sum"})
+YEARLY_MAXIMA = incremental.fold_by_key(["year"], {"max_temperature": "max"})
+DAILY_MAXIMA = incremental.fold_by_key(["station", "day"], {"max_temperature": "max", "readings": "sum"})
 
-def current(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The latest published result of a streaming job, or None before its first batch."""
-    return _table(spark, state_dir).read()
 
-
-def _run(spark, landing_dir, state_dir, schema, files_per_batch, aggregate, combine, side_work=None, table=None):
+def _run(
+    spark: SparkSession,
+    landing_dir: str,
+    state_dir: str,
+    schema: T.StructType,
+    files_per_batch: int,
+    aggregate: Step,
+    fold: Step,
+    *beside: tuple[str, Step],
+) -> DataFrame:
+    """Add what has landed to ``<state_dir>/table``, and the result of each step in ``beside``,
+    as it is, to the table of that name."""
     base = state_dir.rstrip("/")
-    table = table or _table(spark, base)
-    query = merge_stream(
-        landed_stream(spark, landing_dir, schema, files_per_batch),
-        f"{base}/checkpoint",
-        table,
-        aggregate,
-        combine,
-        side_work,
-    )
-    run_until_idle(query)
+    table = incremental.StoredTable(spark, f"{base}/table", fold)
+    others = [(incremental.StoredTable(spark, f"{base}/{name}", _as_is), step) for name, step in beside]
+    stream = landed_stream(spark, landing_dir, schema, files_per_batch)
+    run_until_idle(merge_stream(stream, f"{base}/checkpoint", [*others, (table, aggregate)]))
     return table.read()
 
 
-def _quarantine_to(base: str, line_col: str):
-    """Side work that stores a batch's rejected rows in ``<base>/quarantine/batch_id=<id>``."""
+def _as_is(rows: DataFrame) -> DataFrame:
+    return rows
 
-    def store(parsed: DataFrame, bid: str) -> None:
-        quarantine(parsed, line_col).write.mode("overwrite").parquet(f"{base}/quarantine/batch_id={bid}")
 
-    return store
+def rejected(spark: SparkSession, state_dir: str) -> DataFrame | None:
+    """The lines that a streaming job set aside, each with its place and the reason."""
+    return incremental.StoredTable(spark, f"{state_dir.rstrip('/')}/quarantine", _as_is).read()
 
 
 # ---------------------------------------------------------------- prose
@@ -85,48 +92,43 @@ def _quarantine_to(base: str, line_col: str):
 
 def word_counts(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 8) -> DataFrame:
     """``(word, n)`` over every prose file that has landed."""
-    return _run(
-        spark, landing_dir, state_dir, PROSE_SCHEMA, files_per_batch,
-        text.count_words,
-        lambda cur, new: incremental.merge_sum(cur, new, ["word"], ["n"]),
-    )
+    return _run(spark, landing_dir, state_dir, PROSE_SCHEMA, files_per_batch, text.count_words, WORD_COUNTS)
 
 
 def bigram_counts(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 8) -> DataFrame:
     """``(first, second, n)`` over every prose file that has landed."""
-    return _run(
-        spark, landing_dir, state_dir, PROSE_SCHEMA, files_per_batch,
-        bigram_count_of,
-        lambda cur, new: incremental.merge_sum(cur, new, ["first", "second"], ["n"]),
-    )
+    return _run(spark, landing_dir, state_dir, PROSE_SCHEMA, files_per_batch, bigram_count_of, BIGRAM_COUNTS)
 
 
 # ---------------------------------------------------------------- loan log
 
 
 def key_counts(spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 8) -> DataFrame:
-    """``(key, n)`` over every loan line that has landed; lines of only commas are stored in
-    ``<state_dir>/quarantine`` instead."""
-    base = state_dir.rstrip("/")
-    store = _quarantine_to(base, "line")
+    """``(key, n)`` over every loan line that has landed; lines of only commas are set aside
+    (see ``rejected``)."""
     return _run(
-        spark, landing_dir, base, LINES_SCHEMA, files_per_batch,
+        spark, landing_dir, state_dir, LINES_SCHEMA, files_per_batch,
         lambda batch: accepted(first_field(batch)).groupBy("key").agg(F.count(F.lit(1)).alias("n")),
-        lambda cur, new: incremental.merge_sum(cur, new, ["key"], ["n"]),
-        side_work=lambda batch, bid: store(first_field(batch), bid),
+        KEY_COUNTS,
+        ("quarantine", lambda batch: quarantine(first_field(batch), "line")),
     )
 
 
 # ---------------------------------------------------------------- weather
 
 
-def _usable(batch: DataFrame) -> DataFrame:
-    return accepted(parse_weather(batch, check_date=False)).filter(is_valid_reading())
+def _usable(batch: DataFrame, check_date: bool = False) -> DataFrame:
+    return accepted(parse_weather(batch, check_date=check_date)).filter(is_valid_reading())
+
 
+def landed_late(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The files that ``yearly_max_temperature`` took after files of a newer year had landed:
+    ``(src_file, landed_at, year, newest_year)``.
 
-def late_file_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    """``(batch_id, files, late_files)`` recorded by ``yearly_max_temperature``."""
-    return spark.read.parquet(f"{state_dir.rstrip('/')}/late")
+    A file is held against all that landed before it, whichever batch they came with.
+    """
+    files = incremental.StoredTable(spark, f"{state_dir.rstrip('/')}/files", file_years).read()
+    return late_files(files)
 
 
 def yearly_max_temperature(
@@ -134,55 +136,31 @@ def yearly_max_temperature(
 ) -> DataFrame:
     """``(year, max_temperature)`` over every weather record that has landed.
 
-    Late files (observation year older than the newest year already merged) are merged
-    like any other and counted per batch in ``<state_dir>/late``; malformed records go to
-    ``<state_dir>/quarantine``.
+    Late files count like any other and are listed by ``landed_late``; malformed records are
+    set aside (see ``rejected``).
     """
-    base = state_dir.rstrip("/")
-    table = _table(spark, base)
-    store = _quarantine_to(base, "record")
-
-    def side_work(batch: DataFrame, bid: str) -> None:
-        store(parse_weather(batch, check_date=False), bid)
-        file_years = _usable(batch).groupBy("src_file").agg(F.max("year").alias("year"))
-        seen = table.read()
-        newest = None if seen is None else seen.agg(F.max("year")).first()[0]
-        late = F.col("year") < F.lit(newest) if newest is not None else F.lit(False)
-        file_years.agg(
-            F.count(F.lit(1)).alias("files"),
-            F.sum(F.when(late, 1).otherwise(0)).cast("bigint").alias("late_files"),
-        ).select(F.lit(bid).alias("batch_id"), "files", "late_files").write.mode("overwrite").parquet(
-            f"{base}/late/batch_id={bid}"
-        )
-
     return _run(
-        spark, landing_dir, base, RECORDS_SCHEMA, files_per_batch,
+        spark, landing_dir, state_dir, RECORDS_SCHEMA, files_per_batch,
         lambda batch: _usable(batch).groupBy("year").agg(F.max("temperature").alias("max_temperature")),
-        lambda cur, new: incremental.merge_agg(cur, new, ["year"], {"max_temperature": "max"}),
-        side_work=side_work,
-        table=table,
+        YEARLY_MAXIMA,
+        ("quarantine", lambda batch: quarantine(parse_weather(batch, check_date=False), "record")),
+        ("files", lambda batch: file_years(accepted(parse_weather(batch)))),
     )
 
 
 def daily_station_max(
     spark: SparkSession, landing_dir: str, state_dir: str, files_per_batch: int = 8
 ) -> DataFrame:
-    """``(station, day, max_temperature, readings)`` upserted as weather files land.
+    """``(station, day, max_temperature, readings)``, kept current as weather files land.
 
-    A late file updates the days it holds: the stored maximum is folded with ``max`` and
-    the reading count with ``sum``.
+    A late file updates the days it holds.  Records without a valid date belong to no day and are
+    set aside with the other malformed ones (see ``rejected``).
     """
-    def day_max(batch: DataFrame) -> DataFrame:
-        return (
-            _usable(batch)
-            .groupBy("station", F.col("obs_date").alias("day"))
-            .agg(F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("readings"))
-        )
-
     return _run(
         spark, landing_dir, state_dir, RECORDS_SCHEMA, files_per_batch,
-        day_max,
-        lambda cur, new: incremental.merge_agg(
-            cur, new, ["station", "day"], {"max_temperature": "max", "readings": "sum"}
-        ),
+        lambda batch: _usable(batch, check_date=True)
+        .groupBy("station", F.col("obs_date").alias("day"))
+        .agg(F.max("temperature").alias("max_temperature"), F.count(F.lit(1)).alias("readings")),
+        DAILY_MAXIMA,
+        ("quarantine", lambda batch: quarantine(parse_weather(batch), "record")),
     )

@@ -1,29 +1,25 @@
-"""Reading a landing folder as a stream and merging every micro-batch into a stored table.
+"""Reading a landing folder as a stream and adding every micro-batch to stored tables.
 
 Files land in a folder as they arrive.  ``landed_stream`` reads that folder with Spark's
 file source, oldest file first, at most ``files_per_batch`` files per micro-batch; the
 query's checkpoint folder records which files each batch took, so a restarted query
 continues with the first file it had not committed.
 
-``merge_stream`` writes each micro-batch with ``foreachBatch``: the batch is turned into
-a small aggregate and merged into a ``StoredTable`` under the id ``batch-<n>``.  Spark
-re-runs an uncommitted batch with the same id and the same files after a restart, and
-the table skips an id it has already merged, so every file is counted exactly once
-whatever the batch sizes and however often the job stops.  Each merge publishes a new
-snapshot of the table, so readers see current results after every micro-batch.
+``merge_stream`` turns each micro-batch into a small aggregate and adds that to a
+``StoredTable`` under the batch's number.  Spark re-runs an uncommitted batch with the same
+number and the same files after a restart, and the table skips a number that it has, so every
+file counts exactly once whatever the batch sizes and however often the job stops.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from linemill.operators.incremental import StoredTable
-
-BatchWork = Callable[[DataFrame, str], None]
+from linemill.operators.incremental import Step, StoredTable
 
 
 def landed_stream(
@@ -32,55 +28,43 @@ def landed_stream(
     schema: T.StructType,
     files_per_batch: int = 8,
 ) -> DataFrame:
-    """A streaming DataFrame over the Parquet files in ``landing_dir``, oldest first."""
+    """A streaming DataFrame over the Parquet files in ``landing_dir`` and its folders,
+    oldest first."""
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
 
 
-def batch_id(n: int) -> str:
-    return f"batch-{n}"
-
-
 def merge_stream(
     stream: DataFrame,
     checkpoint: str,
-    table: StoredTable,
-    aggregate: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    side_work: BatchWork | None = None,
-    name: str | None = None,
+    outputs: Sequence[tuple[StoredTable, Step]],
 ) -> StreamingQuery:
-    """Start a query that merges ``aggregate(batch)`` into ``table`` once per micro-batch.
+    """Start a query that adds ``step(batch)`` to ``table``, for each of ``outputs``, once per
+    micro-batch.
 
-    ``side_work(batch, batch_id)`` runs first for outputs such as quarantine tables; it
-    must itself be idempotent per batch id (for example overwrite a per-batch folder).
-    The query processes what has landed and stops (``availableNow``); running it again
-    with the same ``checkpoint`` picks up files that landed since.  A table that holds batches
-    is refused without the checkpoint that they came by: batch numbers would start anew, and new
-    files would be taken for merged ones.
+    The query processes what has landed and stops (``availableNow``); running it again with the
+    same ``checkpoint`` picks up files that landed since.  A table that holds batches is refused
+    without the checkpoint that they came by: batch numbers would start anew, and new files would
+    be taken for known ones.
     """
-    if table.version() and not table.exists(checkpoint):
-        raise RuntimeError(f"{table.path} was filled by a stream whose checkpoint isn't at {checkpoint}")
+    for table, _ in outputs:
+        if table.started() and not table.exists(checkpoint):
+            raise RuntimeError(f"{table.path} was filled by a stream whose checkpoint isn't at {checkpoint}")
 
     def write(batch: DataFrame, n: int) -> None:
-        bid = batch_id(n)
-        if bid in table.applied():
-            return
         batch = batch.persist()
         try:
-            if side_work is not None:
-                side_work(batch, bid)
-            table.merge([bid], aggregate(batch), combine)
+            for table, step in outputs:
+                table.add(f"batch-{n}", step(batch))
         finally:
             batch.unpersist()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    if name:
-        writer = writer.queryName(name)
     return writer.trigger(availableNow=True).start()
 
 

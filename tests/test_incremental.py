@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import glob
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 import oracle
 import pytest
 from linemill.operators import text
-from linemill.operators.incremental import StoredTable, merge_sum
-from linemill.plans import loans, loans_sql
+from linemill.operators.incremental import StoredTable, fold_by_key
+from linemill.plans import keyed, keyed_sql, loans, loans_sql, prose, prose_sql, weather, weather_sql
 from linemill.streaming import jobs
 from linemill.streaming.landing import merge_stream
 
@@ -20,16 +21,53 @@ def _rows(df):
     return oracle.spark_rows(df)
 
 
-def test_merge_rerun_is_a_no_op(spark, sf0001, tmp_path):
-    table = str(tmp_path / "counts")
-    first = _rows(loans.count_by_key_merge(spark, sf0001, table_path=table))
-    again = _rows(loans.count_by_key_merge(spark, sf0001, table_path=table))
-    assert first == again
-    oracle.assert_same(
-        loans.count_by_key_merge(spark, sf0001, table_path=table),
-        oracle.connect(sf0001),
-        loans_sql.COUNT_BY_KEY_MERGE_SQL,
-    )
+MERGES = [
+    (loans.count_by_key_merge, "borrow_log", loans_sql.COUNT_BY_KEY_MERGE_SQL),
+    (prose.word_count_merge, "prose_files", prose_sql.WORD_COUNT_MERGE_SQL),
+    (keyed.latest_documents, "keyed_docs", keyed_sql.LATEST_DOCUMENTS_SQL),
+    (keyed.inverted_index_merge, "keyed_docs", keyed_sql.INVERTED_INDEX_MERGE_SQL),
+    (weather.max_temperature_merge, "weather_obs", weather_sql.MAX_TEMPERATURE_MERGE_SQL),
+]
+
+
+@pytest.mark.parametrize("job,name,sql", MERGES, ids=[m[0].__name__ for m in MERGES])
+def test_a_stored_table_takes_each_source_once(spark, sf0001, tmp_path, job, name, sql):
+    whole = spark.read.parquet(f"{sf0001}/{name}.parquet")
+    days = [r[0] for r in whole.select(F.to_date("landed_at")).distinct().sort("to_date(landed_at)").collect()]
+    early = F.to_date("landed_at") <= days[len(days) // 2]
+    data, table = str(tmp_path), str(tmp_path / "table")
+    whole.where(early).write.parquet(f"{data}/{name}.parquet")
+    first = _rows(job(spark, data, table))
+    assert _rows(job(spark, data, table)) == first
+    whole.where(~early).write.mode("append").parquet(f"{data}/{name}.parquet")
+    oracle.assert_same(job(spark, data, table), oracle.connect(sf0001), sql)
+
+
+def test_only_new_files_are_added(spark, tmp_path):
+    # Made-up loan lines.  The line added to a known file is left out, as that file was taken.
+    data, table = str(tmp_path), str(tmp_path / "table")
+
+    def land(*rows):
+        lines = spark.createDataFrame(
+            [(f, i, t, datetime(2026, 1, day)) for f, i, t, day in rows],
+            "src_file string, byte_offset long, line string, landed_at timestamp",
+        )
+        lines.write.mode("append").parquet(f"{data}/borrow_log.parquet")
+        counts = loans.count_by_key_merge(spark, data, table).collect()
+        return {r.key: (r.n, r.first_landed.day) for r in counts}
+
+    assert land(("a", 0, "S1,x", 3), ("a", 5, "S1,y", 3), ("a", 10, "S2,x", 3)) == {"S1": (2, 3), "S2": (1, 3)}
+    assert land(("a", 15, "S9,x", 3), ("b", 0, "S1,z", 2)) == {"S1": (3, 2), "S2": (1, 3)}
+
+
+def test_rows_of_a_stopped_run_are_not_read(spark):
+    table = StoredTable(spark, None, fold_by_key(["key"], {"n": "sum"}))
+    rows = spark.createDataFrame([("k", 1)], "key string, n long")
+    assert table.add("a", rows)
+    rows.write.parquet(f"{table.path}/rows/run=r-stopped")
+    assert not table.add("a", rows)
+    assert table.add("b", rows)
+    assert [tuple(r) for r in table.read().collect()] == [("k", 2)]
 
 
 def test_count_by_key_writes_sorted_text(spark, sf0001, tmp_path):
@@ -81,51 +119,59 @@ def test_key_count_stream_quarantines_only_commas(spark, tmp_path):
     spark.createDataFrame(rows, "src_file string, byte_offset bigint, line string").write.parquet(landing)
     got = jobs.key_counts(spark, landing, state)
     assert sorted(map(tuple, got.select("key", "n").collect())) == [("", 1), ("S1", 2), ("s1", 1)]
-    q = spark.read.parquet(os.path.join(state, "quarantine")).select(F.col("line")).collect()
+    q = jobs.rejected(spark, state).collect()
     assert sorted(r.line for r in q) == [",", ",,"]
 
 
 def _weather_record(year: str, temp: str) -> str:
-    # A made-up fixed-width record: year at [15,19), temperature at [87,92), quality 1.
+    # A made-up fixed-width record: date at [15,23), temperature at [87,92), quality 1.
     r = list("0" * 93)
-    r[15:19] = year
+    r[15:23] = year + "0101"
     r[87:92] = temp
     r[92] = "1"
     return "".join(r)
 
 
-def test_late_weather_file_is_merged_and_counted(spark, tmp_path):
+@pytest.mark.parametrize("files_per_batch", [1, 8])
+def test_late_weather_files_count_and_are_listed(spark, tmp_path, files_per_batch):
     landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
-    schema = "src_file string, byte_offset bigint, record string"
+    schema = "src_file string, byte_offset bigint, record string, landed_at timestamp"
+
+    def land(name, day, *records):
+        rows = [(name, i, r, datetime(2026, 1, day)) for i, r in enumerate(records)]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(landing)
+
+    land("new", 2, _weather_record("2000", "+0100"), _weather_record("2000", "+0150"), "short")
+    land("first", 1, _weather_record("1980", "-0100"))
+    land("late", 3, _weather_record("1990", "+0300"), _weather_record("1990", "+9999"))
+    jobs.yearly_max_temperature(spark, landing, state, files_per_batch)
+    land("same day", 2, _weather_record("1985", "+0010"))
+    final = jobs.yearly_max_temperature(spark, landing, state, files_per_batch)
+    assert {r.year: r.max_temperature for r in final.collect()} == {"1980": -100, "1985": 10, "1990": 300, "2000": 150}
+    assert [(r.src_file, r.year, r.newest_year) for r in jobs.landed_late(spark, state).collect()] == [
+        ("late", "1990", "2000")
+    ]
+    assert [r.line for r in jobs.rejected(spark, state).collect()] == ["short"]
 
-    def land(name, rows):
-        spark.createDataFrame([(name, i, r) for i, r in enumerate(rows)], schema).write.mode("append").parquet(landing)
 
-    land("obs/2000/a.txt", [_weather_record("2000", "+0100"), _weather_record("2000", "+0150"), "short"])
-    jobs.yearly_max_temperature(spark, landing, state)
-    land("obs/1990/b.txt", [_weather_record("1990", "+0300"), _weather_record("1990", "+9999")])
-    final = jobs.yearly_max_temperature(spark, landing, state)
-    assert sorted(map(tuple, final.select("year", "max_temperature").collect())) == [("1990", 300), ("2000", 150)]
-    late = jobs.late_file_counts(spark, state).agg(F.sum("files"), F.sum("late_files")).first()
-    assert tuple(late) == (2, 1)
-    q = spark.read.parquet(os.path.join(state, "quarantine")).collect()
-    assert [r.line for r in q] == ["short"]
+def test_daily_maxima_leave_out_records_without_a_date(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    rows = [("f", i, _weather_record(y, t), None) for i, (y, t) in enumerate([("2000", "+0100"), ("20x0", "+0200")])]
+    spark.createDataFrame(rows, "src_file string, byte_offset bigint, record string, landed_at timestamp").write.parquet(landing)
+    got = jobs.daily_station_max(spark, landing, state).collect()
+    assert [(str(r.day), r.max_temperature, r.readings) for r in got] == [("2000-01-01", 100, 1)]
+    assert [r.reason for r in jobs.rejected(spark, state).collect()] == ["bad_date"]
 
 
-def test_overlapping_batches_are_refused(spark):
-    table = StoredTable.create(spark, "overlap")
-    rows = spark.createDataFrame([("k", 1)], "key string, n long")
-    add = lambda old, new: merge_sum(old, new, ["key"], ["n"])
-    assert table.merge(["a"], rows, add)
-    with pytest.raises(ValueError):
-        table.merge(["a", "b"], rows, add)
-    assert not table.merge(["a"], rows, add)
-    assert table.merge(["b"], rows, add)
-    assert [tuple(r) for r in table.read().collect()] == [("k", 2)]
+def test_bigram_stream_counts_pairs_within_lines(spark, tmp_path):
+    landing, state = str(tmp_path / "landing"), str(tmp_path / "state")
+    _land(spark, [("a", "x y x\ny x"), ("b", "y x")], landing)
+    got = jobs.bigram_counts(spark, landing, state, files_per_batch=1).collect()
+    assert {(r.first, r.second): r.n for r in got} == {("x", "y"): 1, ("y", "x"): 3}
 
 
 def test_a_stream_without_its_checkpoint_is_refused(spark, tmp_path):
-    table = StoredTable.create(spark, "orphan")
-    table.merge(["batch-0"], spark.createDataFrame([("k", 1)], "key string, n long"), lambda old, new: new)
+    table = StoredTable(spark, None, lambda rows: rows)
+    table.add("batch-0", spark.createDataFrame([("k", 1)], "key string, n long"))
     with pytest.raises(RuntimeError):
-        merge_stream(None, str(tmp_path / "lost"), table, lambda b: b, lambda old, new: new)
+        merge_stream(None, str(tmp_path / "lost"), [(table, lambda batch: batch)])

@@ -1,4 +1,4 @@
-"""Global numbering and the split-dependent count keep their stated laws."""
+"""Global numbering gives every row one place in the stated order."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ import pytest
 import oracle
 from conftest import data_root, table_sets
 from linemill.operators.ordering import global_row_number
-from linemill.plans import loans, loans_sql, weather, weather_sql
+from linemill.plans import weather, weather_sql
 
 
 @pytest.fixture(scope="module", params=table_sets())
@@ -37,13 +37,3 @@ def test_global_row_number_splits_a_hot_key(spark):
     assert sorted(r.pos for r in rows) == list(range(1, 5001))
     by_pos = sorted(rows, key=lambda r: r.pos)
     assert all(a.k <= b.k for a, b in zip(by_pos, by_pos[1:]))
-
-
-def test_count_as_shipped_is_bounded_by_the_true_count(spark, tables):
-    d, con = tables
-    true = dict(con.execute(loans_sql.COUNT_BY_KEY_SQL).fetchall())
-    shipped = {r.key: r.n for r in loans.count_by_key_as_shipped(spark, d).collect()}
-    assert set(shipped) == set(true)
-    splits = loans.keyed_lines(spark, d).rdd.getNumPartitions()
-    for k, n in shipped.items():
-        assert 1 <= n <= min(true[k], splits)
