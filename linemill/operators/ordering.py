@@ -33,17 +33,22 @@ def global_row_number(
     order_by: Sequence[Column | str],
     tie_breakers: Sequence[Column | str] = (),
     pos_col: str = "pos",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
     """``df`` plus ``pos_col`` = 1..N in ``order_by`` order (ties broken by ``tie_breakers``).
 
     ``tie_breakers`` only decide which of several equal rows comes first; hashing them
-    lets the range partitioner split a key that holds a large share of all rows.
+    lets the range partitioner split a key that holds a large share of all rows.  ``keep`` names
+    the columns to return (default: all); others end with the sort.
+
+    The rows come in order of position, from one partition to the next, so a sink can write them
+    as they are.
     """
     checkpoint_dir(df.sparkSession)
     keys = list(order_by)
     if tie_breakers:
         keys.append(F.xxhash64(*tie_breakers))
-    sorted_rows = df.orderBy(*keys).withColumn("_rid", F.monotonically_increasing_id())
+    sorted_rows = df.orderBy(*keys).select(*(keep or df.columns), F.monotonically_increasing_id().alias("_rid"))
     sorted_rows = sorted_rows.checkpoint(eager=True)
     part = F.shiftright(F.col("_rid"), 33).alias("_part")
     counts = sorted_rows.groupBy(part).agg(F.count(F.lit(1)).alias("_n"))
@@ -67,15 +72,17 @@ def row_number_within(
     order_by: Sequence[Column | str],
     tie_breakers: Sequence[Column | str] = (),
     pos_col: str = "pos",
+    keep: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Position 1..n of each row within its group, for groups of any size.
+    """Position 1..n of each row within its group, for a short list of groups of any size.
 
     The rows are numbered globally in (group, order) order; a group's first global
-    position, found by an aggregation, is then subtracted.  A group holding most of the
-    data is still spread over many tasks.
+    position, found by an aggregation, is then subtracted.  Those first positions, one row per
+    group, are sent to every task, so the rows stay where the sort put them and a group holding
+    most of the data is spread over many tasks.
     """
-    numbered = global_row_number(df, [*group_by, *order_by], tie_breakers, pos_col="_gpos")
-    firsts = numbered.groupBy(*group_by).agg(F.min("_gpos").alias("_first"))
+    numbered = global_row_number(df, [*group_by, *order_by], tie_breakers, pos_col="_gpos", keep=keep)
+    firsts = F.broadcast(numbered.groupBy(*group_by).agg(F.min("_gpos").alias("_first")))
     return (
         numbered.join(firsts, list(group_by))
         .withColumn(pos_col, F.col("_gpos") - F.col("_first") + 1)

@@ -6,9 +6,8 @@ quantiles.
   the union of the group sketches rather than a second pass.  At ``lg_k = 16`` the
   relative standard error is about 0.4 %; small groups stay in the sketch's exact
   coupon mode.
-* Heavy hitters use Misra-Gries summaries: every task keeps at most ``k`` counters,
-  summaries are merged by summing, and every estimate is low by at most ``T / (k + 1)``
-  for ``T`` items in total.  Only the summaries are shuffled.
+* Heavy hitters use Spark's frequent-items sketch (``approx_top_k``): every task keeps a fixed
+  number of counters, and only those are shuffled.
 * Quantiles use ``percentile_approx`` (Greenwald-Khanna), whose rank error is at most
   ``N / accuracy``.
 """
@@ -16,14 +15,10 @@ quantiles.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from linemill.session import checkpoint_dir
 
 
 def distinct_by_group(
@@ -47,57 +42,22 @@ def distinct_by_group(
     return per_group.unionByName(whole)
 
 
-def _misra_gries(item_col: str, k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        total = 0
-        for batch in batches:
-            items = batch[item_col].dropna()
-            total += len(items)
-            seen = items.value_counts()
-            counts = seen if counts is None else counts.add(seen, fill_value=0)
-            if len(counts) > k:
-                # Subtract the (k+1)-th largest counter from all: at least k+1 counters
-                # lose that much, so the total loss stays below total / (k + 1).
-                cut = counts.nlargest(k + 1).iloc[-1]
-                counts = counts[counts > cut] - cut
-        if counts is not None and len(counts):
-            yield pd.DataFrame(
-                {"item": counts.index.astype(object), "n_est": counts.to_numpy().astype("int64"), "total": 0}
-            )
-        yield pd.DataFrame({"item": [None], "n_est": [0], "total": [total]})
-
-    return summarize
-
-
-def heavy_hitters(df: DataFrame, item_col: str, share: float, k: int | None = None) -> DataFrame:
+def heavy_hitters(df: DataFrame, item_col: str, share: float) -> DataFrame:
     """Items whose share of all rows is at least ``share``: ``(item, n_est)``.
 
-    Every item with a true count of at least ``share * T`` is reported; none below
-    ``share * T / 2`` is; ``n_est`` never exceeds the true count and is at most
-    ``share * T / 4`` below it (with the default ``k``).
+    Every item with a true count of at least ``share * T`` is reported, and none below
+    ``share * T / 2``; ``n_est`` is within ``share * T / 4`` of the true count.  Nulls are no items.
     """
-    k = k or int(math.ceil(4 / share))
-    item_type = df.schema[item_col].dataType
-    schema = T.StructType(
-        [
-            T.StructField("item", item_type, True),
-            T.StructField("n_est", T.LongType(), False),
-            T.StructField("total", T.LongType(), False),
-        ]
-    )
-    checkpoint_dir(df.sparkSession)
-    summaries = df.select(item_col).mapInPandas(_misra_gries(item_col, k), schema)
-    merged = (
-        summaries.groupBy("item")
-        .agg(F.sum("n_est").alias("n_est"), F.sum("total").alias("total"))
-        .checkpoint(eager=True)
+    # A sketch of m counters is off by at most 3.5 T / m.
+    counters = 2 ** math.ceil(math.log2(14 / share))
+    top = df.where(F.col(item_col).isNotNull()).agg(
+        F.expr(f"approx_top_k({item_col}, {math.ceil(2 / share)}, {counters})").alias("_top"),
+        F.count(F.lit(1)).alias("_total"),
     )
-    grand_total = merged.agg(F.sum("total")).scalar()
-    # Report above share*T minus the largest possible underestimate T/(k+1).
-    threshold = grand_total * F.lit(share - 1.0 / (k + 1))
-    return merged.filter(F.col("item").isNotNull() & (F.col("n_est") >= threshold)).select(
-        "item", F.col("n_est").cast("bigint").alias("n_est")
+    return (
+        top.select("_total", F.explode("_top").alias("_t"))
+        .where(F.col("_t.count") >= F.col("_total") * F.lit(0.75 * share))
+        .select("_t.item", F.col("_t.count").alias("n_est"))
     )
 
 

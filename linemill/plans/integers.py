@@ -72,10 +72,12 @@ def ranked_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     rejected lines per reason to ``out_dir/rejected``.
     """
     out = job_folder(spark, "ranked_sort", out_dir)
-    numbered = global_row_number(values(spark, data_dir), ["value"], tie_breakers=["src_file", "byte_offset"])
+    numbered = global_row_number(
+        values(spark, data_dir), ["value"], tie_breakers=["src_file", "byte_offset"], keep=["value"]
+    )
     result = numbered.select("pos", "value")
     store_reject_counts(parse_values(_lines(spark, data_dir, VALUES)), f"{out}/rejected")
-    write_kv(result, f"{out}/text", ["pos", "value"], ["pos"])
+    write_kv(result, f"{out}/text", ["pos", "value"], [])
     return result
 
 
@@ -188,11 +190,14 @@ def secondary_sort(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     out = job_folder(spark, "secondary_sort", out_dir)
     numbered = global_row_number(
-        pairs(spark, data_dir), ["first", "second"], tie_breakers=["src_file", "byte_offset"]
+        pairs(spark, data_dir),
+        ["first", "second"],
+        tie_breakers=["src_file", "byte_offset"],
+        keep=["first", "second"],
     )
     result = numbered.select("pos", "first", "second")
     store_reject_counts(parse_pairs(_lines(spark, data_dir, PAIRS)), f"{out}/rejected")
-    write_kv(result, f"{out}/text", ["first", "second"], ["pos"])
+    write_kv(result, f"{out}/text", ["first", "second"], [])
     return result
 
 
@@ -249,8 +254,11 @@ def pair_shards(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     out = job_folder(spark, "pair_shards", out_dir)
     p = pairs(spark, data_dir).withColumn("shard", shard_of("first", SHARDS))
     numbered = row_number_within(
-        p, ["shard"], [F.col("first").asc(), F.col("second").desc()], tie_breakers=["src_file", "byte_offset"]
+        p,
+        ["shard"],
+        [F.col("first").asc(), F.col("second").desc()],
+        tie_breakers=["src_file", "byte_offset"],
+        keep=["shard", "first", "second"],
     )
-    stored = store(numbered.select("shard", "pos", "first", "second"), f"{out}/numbered")
-    write_ordered_shards(stored, f"{out}/text", "shard", ["first", "second"], ["pos"])
-    return stored
+    write_ordered_shards(numbered, f"{out}/text", "shard", ["first", "second"], ["pos"])
+    return store(numbered.select("shard", "pos", "first", "second"), f"{out}/numbered")

@@ -105,7 +105,7 @@ def sorted_text_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     lines = numbered.select(
         "pos", F.concat(F.col("word"), F.lit("\t"), F.col("n").cast("string")).alias("text")
     )
-    write_lines(lines, f"{out}/text", "text", order_by=["pos"])
+    write_lines(lines, f"{out}/text", "text")
     return lines
 
 

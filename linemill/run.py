@@ -5,8 +5,9 @@
 Inputs are files or folders of text (several are read as one input, a path given twice
 is read twice); the output folder must not exist.  Each job writes ``key TAB value``
 lines with no header or quoting, in key order across its part files, except
-``max_per_key``, which writes three shard files.  Lines that do not parse are set aside,
-not fatal.
+``max_per_key``, which writes three shard files.  Lines that do not parse are not fatal: they are
+stored as Parquet in ``<output>-rejected/lines``, and their number per reason in
+``<output>-rejected/counts``.
 
 The same functions can be called from Python with a session: ``run(spark, job, inputs,
 output)``.
@@ -20,20 +21,25 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.functions.text import whitespace_words
 from linemill.operators import graph, text
 from linemill.operators.ordering import global_row_number
 from linemill.operators.records import (
     accepted,
     first_field,
+    is_valid_reading,
     parse_edges,
     parse_int_pairs,
     parse_ints,
     parse_keyed_docs,
+    parse_weather,
+    reject_counts,
     shard_of,
-    valid_readings,
 )
-from linemill.plans.prose import bigram_count_of, offset_index_of
+from linemill.operators.tokens import adjacent_pairs
+from linemill.plans.prose import offset_index_of
 from linemill.session import build_session
+from linemill.sources.outputs import store
 from linemill.sources.sinks import write_kv, write_sharded
 from linemill.sources.text_files import read_lines, read_whole_files
 
@@ -47,17 +53,26 @@ def _lines(spark: SparkSession, inputs: Sequence[str]) -> DataFrame:
     )
 
 
+def _kept(parsed: DataFrame, output: str) -> DataFrame:
+    """The lines that parsed; the others are stored beside the output, and counted."""
+    rejected = parsed.where("reason is not null").select("src_file", "line", "reason")
+    lines = store(rejected, f"{output.rstrip('/')}-rejected/lines")
+    store(reject_counts(lines), f"{output.rstrip('/')}-rejected/counts")
+    return accepted(parsed)
+
+
 def word_count(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    write_kv(text.count_words(read_whole_files(spark, *inputs)), output, ["word", "n"], ["word"])
+    words = read_lines(spark, *inputs).select(F.explode(whitespace_words("line")).alias("word"))
+    write_kv(words.groupBy("word").agg(F.count(F.lit(1)).alias("n")), output, ["word", "n"], ["word"])
 
 
 def bigram_count(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    pairs = bigram_count_of(read_whole_files(spark, *inputs))
+    pairs = text.count_bigrams(adjacent_pairs(read_lines(spark, *inputs)))
     write_kv(pairs, output, ["first", "second", "n"], ["first", "second"])
 
 
 def inverted_index(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    docs = accepted(parse_keyed_docs(_lines(spark, inputs)))
+    docs = _kept(parse_keyed_docs(_lines(spark, inputs)), output)
     write_kv(text.inverted_index(docs), output, ["word", "postings"], ["word"])
 
 
@@ -67,36 +82,36 @@ def offset_index(spark: SparkSession, inputs: Sequence[str], output: str) -> Non
 
 
 def grandparents(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    edges = accepted(parse_edges(_lines(spark, inputs)))
+    edges = _kept(parse_edges(_lines(spark, inputs)), output)
     write_kv(graph.two_hop_paths(edges), output, ["grandchild", "grandparent"])
 
 
 def ranked_sort(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    values = accepted(parse_ints(_lines(spark, inputs)))
-    numbered = global_row_number(values, ["value"], tie_breakers=["src_file", "line_id"])
-    write_kv(numbered, output, ["pos", "value"], ["pos"])
+    values = _kept(parse_ints(_lines(spark, inputs)), output)
+    numbered = global_row_number(values, ["value"], tie_breakers=["src_file", "line_id"], keep=["value"])
+    write_kv(numbered, output, ["pos", "value"], [])
 
 
 def max_temperature(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    records = _lines(spark, inputs).withColumnRenamed("line", "record")
-    yearly = valid_readings(records).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
+    records = _kept(parse_weather(_lines(spark, inputs), "line", check_date=False), output)
+    yearly = records.where(is_valid_reading()).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
     write_kv(yearly, output, ["year", "max_temperature"], ["year"])
 
 
 def max_per_key(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    pairs = accepted(parse_int_pairs(_lines(spark, inputs)))
+    pairs = _kept(parse_int_pairs(_lines(spark, inputs)), output)
     best = pairs.groupBy("first").agg(F.max("second").alias("second"))
     write_sharded(best.withColumn("shard", shard_of("first", SHARDS)), output, "shard",
                   ["first", "second"], ["first"], SHARDS)
 
 
 def secondary_sort(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    pairs = accepted(parse_int_pairs(_lines(spark, inputs)))
+    pairs = _kept(parse_int_pairs(_lines(spark, inputs)), output)
     write_kv(pairs, output, ["first", "second"], ["first", "second"])
 
 
 def count_by_key(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    keyed = accepted(first_field(_lines(spark, inputs)))
+    keyed = _kept(first_field(_lines(spark, inputs)), output)
     write_kv(keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")), output, ["key", "n"], ["key"])
 
 

@@ -8,6 +8,8 @@ import pytest
 
 import oracle
 from conftest import data_root, table_sets
+from pyspark.sql import functions as F
+
 from linemill.operators.ordering import global_row_number
 from linemill.plans import weather, weather_sql
 
@@ -37,3 +39,12 @@ def test_global_row_number_splits_a_hot_key(spark):
     assert sorted(r.pos for r in rows) == list(range(1, 5001))
     by_pos = sorted(rows, key=lambda r: r.pos)
     assert all(a.k <= b.k for a, b in zip(by_pos, by_pos[1:]))
+    # The rows come in order, and the hot value is shared among partitions, unless Spark joins small ones.
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        numbered = global_row_number(df.repartition(8), ["k"], tie_breakers=["id"], keep=["k"])
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert [r.pos for r in numbered.collect()] == list(range(1, 5001))
+    assert numbered.where("k = 7").select(F.spark_partition_id()).distinct().count() > 2

@@ -102,3 +102,32 @@ def test_max_temperature(spark, tmp_path):
                           rec("1949", "+9999", "1"), rec("1949", "+0078", "1"), "short"])
     run.run(spark, "max_temperature", [src], str(tmp_path / "mt"))
     assert _flat(str(tmp_path / "mt")) == ["1949\t78", "1950\t22"]
+
+
+def test_rejected_lines_are_stored_and_counted(spark, tmp_path):
+    # Made-up integer lines, two of them malformed.
+    src, out = str(tmp_path / "in"), str(tmp_path / "out")
+    _write(src, "v.txt", ["7", "x", "-2", "", "7"])
+    run.run(spark, "ranked_sort", [src], out)
+    assert _flat(out) == ["1\t-2", "2\t7", "3\t7"]
+    lines = spark.read.parquet(f"{out}-rejected/lines").collect()
+    assert sorted((r.line, r.reason) for r in lines) == [("", "empty"), ("x", "not_integer")]
+    counts = spark.read.parquet(f"{out}-rejected/counts").collect()
+    assert sorted(map(tuple, counts)) == [("empty", 1), ("not_integer", 1)]
+
+
+def test_a_file_split_over_tasks_gives_the_same_counts(spark, tmp_path):
+    # Made-up text with all three line ends and a byte-order mark.
+    src = str(tmp_path / "in")
+    os.makedirs(src)
+    with open(os.path.join(src, "a.txt"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("﻿a b\r\nb a\ra b\n" * 50)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")
+    try:
+        run.run(spark, "word_count", [src], str(tmp_path / "wc"))
+        run.run(spark, "bigram_count", [src], str(tmp_path / "bc"))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert _flat(str(tmp_path / "wc")) == ["a\t101", "b\t150", "﻿a\t49"]
+    assert _flat(str(tmp_path / "bc")) == ["a\tb\t51", "b\ta\t50", "﻿a\tb\t49"]
