@@ -1,10 +1,10 @@
 """Exact order statistics of a 32-bit integer column without sorting the data.
 
-Radix selection: the values are offset to unsigned and their top byte is counted (256
-groups per pass, aggregated map-side).  The running counts tell which byte-prefix holds
-the wanted position and the rank left inside it; the next pass counts the next byte
-among values with that prefix.  Four passes pin down the exact value.  Only 256 small
-counts per wanted position reach the driver in each pass.
+Radix selection: the values are offset to unsigned and their upper 16 bits are counted (at
+most 65,536 groups, aggregated map-side).  The running counts tell which of these prefixes
+holds the wanted position and the rank left inside it; a second pass counts the lower 16 bits
+among values with that prefix.  At most 65,536 small counts per wanted position reach the
+driver in each pass.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ def values_at_positions(df: DataFrame, col: str, positions: Sequence[int]) -> li
     unsigned = df.select((F.col(col).cast("bigint") + F.lit(_OFFSET)).alias("_u"))
     # state per wanted position: (known prefix, bits fixed so far, rank within prefix)
     states = [(0, 0, int(p)) for p in positions]
-    for shift in (24, 16, 8, 0):
+    for shift in (16, 0):
         prefixes = sorted({(pre, bits) for pre, bits, _ in states})
         conds = [
-            (F.shiftright("_u", shift + 8) == F.lit(pre)) if bits else F.lit(True)
+            (F.shiftright("_u", shift + 16) == F.lit(pre)) if bits else F.lit(True)
             for pre, bits in prefixes
         ]
         cond = conds[0]
@@ -34,21 +34,21 @@ def values_at_positions(df: DataFrame, col: str, positions: Sequence[int]) -> li
         counts = (
             unsigned.filter(cond)
             .groupBy(
-                F.shiftright("_u", shift + 8).alias("_pre"),
-                F.shiftright("_u", shift).bitwiseAND(F.lit(255)).alias("_byte"),
+                F.shiftright("_u", shift + 16).alias("_pre"),
+                F.shiftright("_u", shift).bitwiseAND(F.lit(0xFFFF)).alias("_half"),
             )
             .agg(F.count(F.lit(1)).alias("_n"))
             .collect()
         )
         table: dict[int, list[tuple[int, int]]] = {}
         for r in counts:
-            table.setdefault(r["_pre"], []).append((r["_byte"], r["_n"]))
+            table.setdefault(r["_pre"], []).append((r["_half"], r["_n"]))
         nxt = []
         for pre, bits, rank in states:
             seen = 0
-            for byte, n in sorted(table.get(pre, [])):
+            for half, n in sorted(table.get(pre, [])):
                 if seen + n >= rank:
-                    nxt.append(((pre << 8) | byte, bits + 8, rank - seen))
+                    nxt.append(((pre << 16) | half, bits + 16, rank - seen))
                     break
                 seen += n
             else:

@@ -72,9 +72,8 @@ def root_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     e = graph.distinct_edges(edges(spark, data_dir))
     names = graph.names_of(e)
     roots = names.join(e.select(F.col("child").alias("name")).distinct(), "name", "left_anti")
-    closure = graph.ancestor_closure(spark, e)
     up = (
-        closure.join(roots.withColumnRenamed("name", "ancestor"), "ancestor")
+        graph.ancestor_closure(spark, e, roots.withColumnRenamed("name", "ancestor"))
         .groupBy("person")
         .agg(F.min("hops").alias("_d"), F.count(F.lit(1)).alias("_r"))
         .withColumnRenamed("person", "name")
@@ -96,7 +95,7 @@ def root_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on a directed cycle, with the shortest cycle length and the smallest name of
     their strongly connected group (names they reach and that reach them)."""
-    closure = graph.ancestor_closure(spark, edges(spark, data_dir))
+    closure = graph.ancestor_closure(spark, graph.cyclic_core(spark, edges(spark, data_dir)))
     on_cycle = closure.filter(F.col("person") == F.col("ancestor")).select(
         F.col("person").alias("name"), F.col("hops").alias("shortest_cycle")
     )
@@ -115,7 +114,7 @@ def family_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undirected connected groups: per name, the group's smallest name and its size."""
     labels = graph.connected_components(spark, edges(spark, data_dir))
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select("name", "component", "size")
+    return graph.salted_join(labels, sizes, "component", "name").select("name", "component", "size")
 
 
 def siblings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,6 +154,46 @@ def cousins(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.join(sib, ["a", "b"], "left_anti").select("a", "b", "links")
 
 
+def ancestor_paths_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of different parent chains from each person to each ancestor; more than one means
+    that lines of the family meet.  Edges on a cycle are left out."""
+    return graph.chain_counts(spark, edges(spark, data_dir))
+
+
+def related_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Children whose parents share an ancestor or descend from one another.
+
+    One row per child and pair of related parents: how many names their lines share, and the
+    closest of them with the sum of the hops from both.
+    """
+    e = graph.distinct_edges(edges(spark, data_dir))
+    couples = store(
+        e.select("child", F.col("parent").alias("parent_a"))
+        .join(e.select("child", F.col("parent").alias("parent_b")), "child")
+        .where("parent_a < parent_b"),
+        scratch_path(spark, "couples"),
+    )
+    # A person's own name belongs to their line, at no hops even if a cycle leads back to it.
+    oneself = graph.names_of(e).select(F.col("name").alias("person"), F.col("name").alias("ancestor"), F.lit(0).alias("hops"))
+    lines = graph.ancestor_closure(spark, e).where("person <> ancestor").unionByName(oneself)
+    a = lines.select(F.col("person").alias("parent_a"), "ancestor", F.col("hops").alias("_hops_a"))
+    b = lines.select(F.col("person").alias("parent_b"), "ancestor", F.col("hops").alias("_hops_b"))
+    related = (
+        couples.select("parent_a", "parent_b")
+        .distinct()
+        .join(a, "parent_a")
+        .join(b, ["parent_b", "ancestor"])
+        .groupBy("parent_a", "parent_b")
+        .agg(
+            F.count(F.lit(1)).alias("shared"),
+            F.min(F.struct((F.col("_hops_a") + F.col("_hops_b")).alias("hops"), "ancestor")).alias("_best"),
+        )
+    )
+    return couples.join(related, ["parent_a", "parent_b"]).select(
+        "child", "parent_a", "parent_b", "shared", F.col("_best.hops").alias("hops"), F.col("_best.ancestor").alias("closest")
+    )
+
+
 def node_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per name: edge lines and distinct names as parent (children) and as child (parents)."""
     e = edges(spark, data_dir)

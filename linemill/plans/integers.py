@@ -20,6 +20,7 @@ from linemill.operators.records import (
     shard_of,
     write_quarantine,
 )
+from linemill.operators.segments import PER_SEGMENT, list_segments
 from linemill.operators.selection import values_at_positions
 from linemill.session import scratch_path
 from linemill.sources.outputs import RejectCounter, job_folder, store, store_reject_counts
@@ -34,20 +35,21 @@ VALUE_QUANTILES = [0.001, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 0.999]
 SHARDS = 3
 
 
-def _lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def lines(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Raw lines of one of the integer tables with their place."""
     return read_table(spark, data_dir, table, "src_file", "byte_offset", "line")
 
 
 def values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid integer lines of all three inputs: ``(src_file, byte_offset, input, value)``."""
-    return accepted(parse_values(_lines(spark, data_dir, VALUES))).select(
+    return accepted(parse_values(lines(spark, data_dir, VALUES))).select(
         "src_file", "byte_offset", "input", "value"
     )
 
 
 def pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid pair lines: ``(src_file, byte_offset, first, second)``."""
-    return accepted(parse_pairs(_lines(spark, data_dir, PAIRS))).select(
+    return accepted(parse_pairs(lines(spark, data_dir, PAIRS))).select(
         "src_file", "byte_offset", "first", "second"
     )
 
@@ -60,7 +62,7 @@ def parse_ints(spark: SparkSession, data_dir: str, quarantine_dir: str | None =
     provenance and reason in ``quarantine_dir`` (default: a fresh folder under the
     checkpoint folder)."""
     write_quarantine(
-        parse_values(_lines(spark, data_dir, VALUES)), quarantine_dir or scratch_path(spark, "ints_quarantine")
+        parse_values(lines(spark, data_dir, VALUES)), quarantine_dir or scratch_path(spark, "ints_quarantine")
     )
     return values(spark, data_dir)
 
@@ -76,7 +78,7 @@ def ranked_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None)
         values(spark, data_dir), ["value"], tie_breakers=["src_file", "byte_offset"], keep=["value"]
     )
     result = numbered.select("pos", "value")
-    store_reject_counts(parse_values(_lines(spark, data_dir, VALUES)), f"{out}/rejected")
+    store_reject_counts(parse_values(lines(spark, data_dir, VALUES)), f"{out}/rejected")
     write_kv(result, f"{out}/text", ["pos", "value"], [])
     return result
 
@@ -96,7 +98,7 @@ def value_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact count, minimum, maximum and lower/upper median of all valid values.
 
-    The medians come from radix selection (four counting passes), not from a sort.
+    The medians come from radix selection (two counting passes), not from a sort.
     """
     v = values(spark, data_dir).select("value")
     stats = v.agg(
@@ -147,8 +149,8 @@ def int_input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             count_if("other"),
         )
 
-    return report(parse_values(_lines(spark, data_dir, VALUES)), "value").unionByName(
-        report(parse_pairs(_lines(spark, data_dir, PAIRS)), "pair")
+    return report(parse_values(lines(spark, data_dir, VALUES)), "value").unionByName(
+        report(parse_pairs(lines(spark, data_dir, PAIRS)), "pair")
     )
 
 
@@ -159,7 +161,7 @@ def parse_int_pairs(spark: SparkSession, data_dir: str, quarantine_dir: str | No
     """Valid pair lines.  Malformed lines are stored with their provenance and reason in
     ``quarantine_dir`` (default: a fresh folder under the checkpoint folder)."""
     write_quarantine(
-        parse_pairs(_lines(spark, data_dir, PAIRS)), quarantine_dir or scratch_path(spark, "pairs_quarantine")
+        parse_pairs(lines(spark, data_dir, PAIRS)), quarantine_dir or scratch_path(spark, "pairs_quarantine")
     )
     return pairs(spark, data_dir)
 
@@ -173,7 +175,7 @@ def max_per_key(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     out = job_folder(spark, "max_per_key", out_dir)
     rejects = RejectCounter("max_per_key_rejects", INT_DEFECTS)
-    valid = accepted(rejects.watch(parse_pairs(_lines(spark, data_dir, PAIRS))))
+    valid = accepted(rejects.watch(parse_pairs(lines(spark, data_dir, PAIRS))))
     best = valid.groupBy("first").agg(F.max("second").alias("second"))
     maxima = store(best.select("first", "second", shard_of("first", SHARDS).alias("shard")), f"{out}/maxima")
     rejects.write(spark, f"{out}/rejected")
@@ -196,7 +198,7 @@ def secondary_sort(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         keep=["first", "second"],
     )
     result = numbered.select("pos", "first", "second")
-    store_reject_counts(parse_pairs(_lines(spark, data_dir, PAIRS)), f"{out}/rejected")
+    store_reject_counts(parse_pairs(lines(spark, data_dir, PAIRS)), f"{out}/rejected")
     write_kv(result, f"{out}/text", ["first", "second"], [])
     return result
 
@@ -236,6 +238,13 @@ def values_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("first", seconds.alias("seconds"))
 
 
+def values_per_key_segments(spark: SparkSession, data_dir: str, per_segment: int = PER_SEGMENT) -> DataFrame:
+    """``values_per_key`` in rows of at most ``per_segment`` values: ``(first, segment, seconds)``."""
+    return list_segments(
+        pairs(spark, data_dir), "first", "second", ["second"], ["src_file", "byte_offset"], per_segment
+    ).withColumnRenamed("items", "seconds")
+
+
 def distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct valid (first, second) pairs with the number of lines carrying each."""
     return pairs(spark, data_dir).groupBy("first", "second").agg(F.count(F.lit(1)).alias("lines"))

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.text import space_split
 from linemill.operators import incremental, text, tokens
 from linemill.operators.quality import repeats_per_file
+from linemill.operators.segments import PER_SEGMENT, list_segments
 from linemill.operators.records import KEYED_DOC_DEFECTS, accepted, parse_keyed_docs as parse, write_quarantine
 from linemill.session import scratch_path
 from linemill.sources.outputs import RejectCounter, job_folder, store
@@ -21,6 +22,8 @@ from linemill.sources.sinks import write_kv
 from linemill.sources.tables import read_table
 
 TABLE = "keyed_docs"
+# Documents that ranked_search returns.
+SEARCH_RESULTS = 20
 
 
 def keyed_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -64,6 +67,17 @@ def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return index
 
 
+def inverted_index_segments(spark: SparkSession, data_dir: str, per_segment: int = PER_SEGMENT) -> DataFrame:
+    """``inverted_index`` in rows of at most ``per_segment`` ids: ``(word, segment, postings)``.
+
+    A word's segments joined with ',' in order give its one-row list.
+    """
+    words = text.doc_words(parsed_docs(spark, data_dir), keep=("src_file", "byte_offset"))
+    return list_segments(words, "word", "doc_id", ["doc_id"], ["src_file", "byte_offset"], per_segment).select(
+        "word", "segment", F.array_join("items", ",").alias("postings")
+    )
+
+
 def term_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form index: one row per (word, doc_id) with its occurrence count."""
     return text.term_postings(parsed_docs(spark, data_dir))
@@ -125,6 +139,42 @@ def all_words_search(spark: SparkSession, data_dir: str, query: Sequence[str] |
     )
 
 
+def ranked_search(
+    spark: SparkSession, data_dir: str, query: Sequence[str] | None = None, k: int = SEARCH_RESULTS
+) -> DataFrame:
+    """The ``k`` documents that best match the query words, by BM25: ``(rank, doc_id, score)``.
+
+    A word counts more the rarer it is, and the more often it occurs for the document's length.
+    Ties go to the smaller id.  Without a query, the words of the first document that has an id
+    and words are looked up.
+    """
+    docs = parsed_docs(spark, data_dir)
+    postings = text.term_postings(docs)
+    lengths = docs.groupBy("doc_id").agg(F.sum(F.size("words")).alias("_len"))
+    if query is None:
+        first = lengths.where((F.col("doc_id") != "") & (F.col("_len") > 0)).agg(F.min("doc_id")).scalar()
+        wanted = postings.where(F.col("doc_id") == first).select("word")
+    else:
+        wanted = spark.createDataFrame([(w,) for w in sorted(set(query))], "word string")
+    hits = postings.join(wanted, "word", "left_semi")
+    holding = hits.groupBy("word").agg(F.count(F.lit(1)).alias("_df"))
+    n_docs = lengths.agg(F.count(F.lit(1))).scalar()
+    mean_length = lengths.agg(F.avg("_len")).scalar()
+    rarity = F.log(1 + (n_docs - F.col("_df") + 0.5) / (F.col("_df") + 0.5))
+    weight = 2.2 * F.col("tf") / (F.col("tf") + 1.2 * (0.25 + 0.75 * F.col("_len") / mean_length))
+    best = (
+        hits.join(holding, "word")
+        .join(lengths, "doc_id")
+        .groupBy("doc_id")
+        .agg(F.round(F.sum(rarity * weight), 6).alias("score"))
+        .orderBy(F.col("score").desc(), "doc_id")
+        .limit(k)
+    )
+    # At most k rows reach this window.
+    rank = F.row_number().over(Window.orderBy(F.col("score").desc(), "doc_id"))
+    return best.select(rank.alias("rank"), "doc_id", "score")
+
+
 def keyed_doc_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: lines, empty lines, only-space lines, empty ids, lines without words and
     lines whose id already appeared on an earlier line anywhere in the table.

@@ -131,8 +131,9 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     One HLL sketch per day and map task is shuffled; the whole-log figure is the union of
     the day sketches, so the lines are read once.
     """
-    keyed = accepted(keyed_lines(spark, data_dir, "landed_at")).withColumn(
-        "day", utc_day("landed_at")
+    # A line of only commas has no key, but its day has a row.
+    keyed = keyed_lines(spark, data_dir, "landed_at").select(
+        utc_day("landed_at").alias("day"), F.when(F.col("reason").isNull(), F.col("key")).alias("key")
     )
     est = sketches.distinct_by_group(keyed, "day", "key")
     return est.select("day", F.col("estimate").cast("bigint").alias("keys_est"))
@@ -219,6 +220,24 @@ def distinct_items_per_student(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def borrower_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the students who first used the library in a month, those active in each later month.
+
+    ``(cohort, months_later, active, cohort_size, share)``, from well-formed lines; all actions
+    count alike, and months without an active student of the cohort have no row.
+    """
+    months = well_formed(spark, data_dir).select("student_no", F.col("event_month").alias("_month")).distinct()
+    cohort = F.min("_month").over(Window.partitionBy("student_no"))
+    active = (
+        months.withColumn("cohort", cohort)
+        .groupBy("cohort", F.months_between("_month", "cohort").cast("int").alias("months_later"))
+        .agg(F.count(F.lit(1)).alias("active"))
+    )
+    # Everybody is active in the month that they begin.
+    size = F.max(F.when(F.col("months_later") == 0, F.col("active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).withColumn("share", F.col("active") / F.col("cohort_size"))
+
+
 def late_loan_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: well-formed lines, lines landing more than seven days after their event,
     and the largest landing delay in whole hours (rounded down)."""

@@ -19,13 +19,17 @@ from linemill.functions.text import (
     whitespace_words,
 )
 from linemill.operators import incremental, sketches, text, tokens
+from linemill.operators.block_lines import block_lines
 from linemill.operators.lines import file_lines as split_lines
 from linemill.operators.ordering import global_row_number
+from linemill.operators.segments import PER_SEGMENT, list_segments
+from linemill.session import scratch_path
 from linemill.sources.outputs import job_folder, store
 from linemill.sources.sinks import write_kv, write_lines
 from linemill.sources.tables import read_table
 
 TABLE = "prose_files"
+BLOCKS = "file_blocks"
 
 
 def prose(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
@@ -117,6 +121,11 @@ def file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return split_lines(prose(spark, data_dir))
 
 
+def wide_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, with byte offsets, of text files that are stored in blocks because of their size."""
+    return block_lines(read_table(spark, data_dir, BLOCKS, "path", "block_start", "data"))
+
+
 def whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per word occurrence with its path, line number and place in the line."""
     lines = split_lines(prose(spark, data_dir), with_offsets=False)
@@ -145,6 +154,23 @@ def offset_index(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return index
 
 
+def offset_index_segments(spark: SparkSession, data_dir: str, per_segment: int = PER_SEGMENT) -> DataFrame:
+    """``offset_index`` in rows of at most ``per_segment`` places: ``(word, segment, postings)``.
+
+    A word's segments joined with ';' in order give its one-row list.
+    """
+    words = tokens.space_tokens(split_lines(prose(spark, data_dir)), keep=("path", "file", "byte_offset")).select(
+        F.col("token").alias("word"),
+        "path",
+        "file",
+        "byte_offset",
+        F.concat("file", F.lit("@"), F.col("byte_offset").cast("string")).alias("place"),
+    )
+    return list_segments(words, "word", "place", ["file", "byte_offset"], ["path"], per_segment).select(
+        "word", "segment", F.array_join("items", ";").alias("postings")
+    )
+
+
 def offset_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form offset index: one row per (word, path, line offset) with its occurrences."""
     return text.offset_postings(split_lines(prose(spark, data_dir)))
@@ -173,6 +199,24 @@ def next_word_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more often two tokens are neighbours than chance would have it.
+
+    ``expected`` is the count that chance would give, ``pmi`` the base-2 logarithm of the true count
+    over it.  The pair counts are stored once, since three sums and the result read them.
+    """
+    pairs = store(bigram_count_of(prose(spark, data_dir)), scratch_path(spark, "collocations"))
+    firsts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("_first_n"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("_second_n"))
+    total = pairs.agg(F.sum("n")).scalar()
+    return (
+        pairs.join(firsts, "first")
+        .join(seconds, "second")
+        .withColumn("expected", F.col("_first_n") * F.col("_second_n") / total)
+        .select("first", "second", "n", "expected", F.log2(F.col("n") / F.col("expected")).alias("pmi"))
+    )
+
+
 def most_likely_next_word(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each token, its most frequent follower (ties: smallest token) and follower count."""
     pairs = bigram_count_of(prose(spark, data_dir))
@@ -281,8 +325,9 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per folder, and for the whole corpus as folder ``'*'``."""
-    words = text.body_words(prose(spark, data_dir), keep=("path",)).select(
-        folder_of("path").alias("folder"), "word"
+    # A folder without words has a row too: the outer explode gives its files a null, which isn't counted.
+    words = prose(spark, data_dir).select(
+        folder_of("path").alias("folder"), F.explode_outer(whitespace_words(strip_bom(F.col("body")))).alias("word")
     )
     return sketches.distinct_by_group(words, "folder", "word", total_label="*").withColumnRenamed(
         "estimate", "distinct_words"

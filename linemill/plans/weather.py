@@ -35,6 +35,8 @@ TABLE = "weather_obs"
 TEMPERATURE_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 # Fewest distinct years a station needs before a trend line is fitted.
 TREND_MIN_YEARS = 10
+# First and last year of the climate normals.
+NORMAL_YEARS = ("1961", "1990")
 
 
 def records(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
@@ -179,12 +181,11 @@ def distinct_observations(spark: SparkSession, data_dir: str, out_dir: str | Non
     and returned from there.
     """
     out = job_folder(spark, "distinct_observations", out_dir)
-    return store(_latest_observations(spark, data_dir), f"{out}/table")
+    return store(_latest_observations(parse(records(spark, data_dir, "landed_at"))), f"{out}/table")
 
 
-def _latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = accepted(parse(records(spark, data_dir, "landed_at")))
-    keyed = parsed.withColumn("obs_key", F.substring("record", 5, 23))
+def _latest_observations(parsed: DataFrame) -> DataFrame:
+    keyed = accepted(parsed).withColumn("obs_key", F.substring("record", 5, 23))
     best = keyed.groupBy("obs_key").agg(
         F.max(F.struct("landed_at", "src_file", "byte_offset", "station", "temperature", "quality")).alias("_b"),
         F.count(F.lit(1)).alias("copies"),
@@ -199,6 +200,38 @@ def _latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def yearly_temperature_anomaly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How much warmer each year was than the 1961-1990 normal of its stations, in tenths of a degree.
+
+    A station's mean of a month is compared with its normal of that calendar month, and a year's
+    anomaly is the plain mean of these differences.  Stores the observations in
+    ``out_dir/observations`` and the count of malformed records per reason in ``out_dir/rejected``.
+    """
+    out = job_folder(spark, "yearly_temperature_anomaly", out_dir)
+    rejects = RejectCounter("anomaly_rejects", WEATHER_DEFECTS)
+    parsed = rejects.watch(parse(records(spark, data_dir, "landed_at")))
+    observations = store(_latest_observations(parsed), f"{out}/observations")
+    rejects.write(spark, f"{out}/rejected")
+    # The key holds the station, the sub-station, the date and the time.
+    means = (
+        observations.where(is_valid_reading())
+        .groupBy("station", F.substring("obs_key", 12, 4).alias("year"), F.substring("obs_key", 16, 2).alias("_month"))
+        .agg(F.avg("temperature").alias("_mean"))
+    )
+    normals = (
+        means.where(F.col("year").between(*NORMAL_YEARS)).groupBy("station", "_month").agg(F.avg("_mean").alias("_normal"))
+    )
+    return (
+        means.join(normals, ["station", "_month"])
+        .groupBy("year")
+        .agg(
+            F.avg(F.col("_mean") - F.col("_normal")).alias("anomaly"),
+            F.count(F.lit(1)).alias("station_months"),
+            F.count_distinct("station").alias("stations"),
+        )
+    )
+
+
 def global_row_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """All usable readings numbered 1..N in ascending temperature order."""
     r = readings(spark, data_dir).select("temperature", "station", "src_file", "byte_offset")

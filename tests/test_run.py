@@ -83,9 +83,8 @@ def test_integer_jobs(spark, tmp_path):
     for part in glob.glob(os.path.join(str(tmp_path / "mpk"), "part-*")):
         with open(part, encoding="utf-8") as fh:
             shards[int(os.path.basename(part).split("-")[1])] = fh.read().split("\n")[:-1]
-    # (k & 0x7fffffff) % 3: 3 and -2 go to shard 0, 1 to shard 1; shard 2 is empty and
-    # has no file.
-    assert shards == {0: ["-2\t4", "3\t7"], 1: ["1\t9"]}
+    # (k & 0x7fffffff) % 3: 3 and -2 go to shard 0, 1 to shard 1; shard 2 is empty.
+    assert shards == {0: ["-2\t4", "3\t7"], 1: ["1\t9"], 2: []}
 
 
 def test_max_temperature(spark, tmp_path):
