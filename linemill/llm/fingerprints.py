@@ -2,6 +2,8 @@
 
 Every window of 64 bytes has an entropy, and how rarely that entropy occurs in the corpus ranks
 the window.  A window that is the rarest one of enough neighbouring stretches becomes a feature.
+Windows with the same bytes count together, so that a text which repeats every few bytes has
+features too: the more, the longer it goes on.
 A text's features fill a chain of Bloom filters, 160 to a filter.  Two fingerprints are as like
 as their filters' common bits, less those that chance would give.
 """
@@ -27,6 +29,7 @@ BITS_PER_FEATURE = 5
 LEVELS = 1000
 
 _SHORTEST = WINDOW + STRETCH - 1
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 _MOST_RANK = LEVELS + 1
 _SCALE = 1 << 20
 _COUNTS = np.arange(WINDOW + 1)
@@ -102,24 +105,55 @@ def entropy_ranks(docs: DataFrame, text_col: str = "text", least_level: int = 30
     return ranks
 
 
-def select_features(ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of the windows that win enough stretches, and the text of each."""
+def stretch_winners(ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the windows that win a stretch, the text of each, and how many it wins."""
     places = np.arange(len(ranks), dtype=np.int64)
     lowest = (ranks << 32) | places  # ties go to the first window
     width = 1
     while width < STRETCH:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
-    sizes = np.diff(bounds)
     starts = np.arange(len(lowest))
     owner = np.searchsorted(bounds, starts, side="right") - 1
     whole = starts + _SHORTEST <= bounds[owner + 1]
     winners, owner = lowest[whole] & 0xFFFFFFFF, owner[whole]
     first = np.flatnonzero(np.append(True, winners[1:] != winners[:-1]))
-    wins = np.diff(np.append(first, len(winners)))
-    text = owner[first]
-    enough = wins >= np.clip((sizes[text] - _SHORTEST) // STRETCH, 1, LEAST_WINS)
-    return winners[first][enough], text[enough]
+    return winners[first], owner[first], np.diff(np.append(first, len(winners)))
+
+
+def window_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hash of the window at each of the positions."""
+    words = np.ndarray(len(data) - 7, np.uint64, data, strides=(1,))
+    hashed = np.zeros(len(places), np.uint64)
+    for at in range(0, WINDOW, 8):
+        hashed = (hashed ^ words[places + at]) * _MIX
+        hashed ^= hashed >> np.uint64(32)
+    return hashed
+
+
+def select_features(data: np.ndarray, ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the features of all texts in order, and the text of each.
+
+    A window becomes a feature once its places in the text have won enough stretches together, and
+    a further one for every ``STRETCH`` more.  If no window of a text wins enough, the most that
+    one of them wins is enough.
+    """
+    places, text, wins = stretch_winners(ranks, bounds)
+    hashed = window_hashes(data, places)
+    order = np.lexsort((hashed, text))
+    same = (hashed[order][1:] == hashed[order][:-1]) & (text[order][1:] == text[order][:-1])
+    group = np.cumsum(np.append(False, ~same))
+    total = np.cumsum(wins[order])
+    before = (total - wins[order])[np.flatnonzero(np.append(True, ~same))]
+    won = np.empty_like(wins)
+    won[order] = total - before[group]
+    most = np.zeros(len(bounds) - 1, np.int64)
+    np.maximum.at(most, text, won)
+    least = np.minimum(np.clip((np.diff(bounds) - _SHORTEST) // STRETCH, 1, LEAST_WINS), most)[text]
+    number = (won - least) // STRETCH
+    chosen = number > (won - wins - least) // STRETCH
+    again = number[chosen].astype(np.uint64) * _MIX
+    return hashed[chosen] ^ again ^ (again >> np.uint64(32)), text[chosen]
 
 
 def digests(texts: Sequence[str], ranks: np.ndarray) -> list[np.ndarray]:
@@ -127,12 +161,7 @@ def digests(texts: Sequence[str], ranks: np.ndarray) -> list[np.ndarray]:
     out: list[np.ndarray] = []
     for part in _pieces(texts):
         data, bounds = joined_bytes(part)
-        places, text = select_features(ranks[window_entropies(data)], bounds)
-        windows = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[places]
-        hashed = np.zeros(len(places), np.uint64)
-        for word in np.ascontiguousarray(windows).view(np.uint64).T:
-            hashed = (hashed ^ word) * np.uint64(0x9E3779B97F4A7C15)
-            hashed ^= hashed >> np.uint64(32)
+        hashed, text = select_features(data, ranks[window_entropies(data)], bounds)
         found = np.bincount(text, minlength=len(part))
         starts = np.cumsum(found) - found
         chain = -(-found // FEATURES_PER_FILTER)

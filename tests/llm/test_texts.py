@@ -13,7 +13,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from linemill.llm.fingerprints import add_fingerprint, add_likeness, entropy_ranks, joined_bytes, window_entropies
+from linemill.llm.fingerprints import (
+    add_fingerprint,
+    add_likeness,
+    digests,
+    entropy_ranks,
+    joined_bytes,
+    likeness,
+    window_entropies,
+)
 from linemill.llm.html_extraction import extract_main_text, main_text
 from linemill.llm.packing import first_fit_decreasing, pack_documents, token_ids
 from linemill.llm.secret_scan import RULES, mask_secrets, scan_secrets, trigram_query
@@ -147,6 +155,20 @@ def test_fingerprints_tell_edited_from_other_texts(spark, odd_docs, empty_docs):
     assert add_fingerprint(empty_docs, ranks).count() == 0
 
 
+def test_fingerprints_of_texts_that_repeat_every_few_bytes(spark):
+    draw = random.Random(12)
+    plain = " ".join("".join(draw.choice("abcdefghiklmnoprstu") for _ in range(draw.randrange(2, 9))) for _ in range(3_000))
+    ranks = entropy_ranks(spark.createDataFrame([(plain,)], "text string"))
+    units = ["Orre ", "a", "xy", "tick tock, ", "0123456789abcdef"]
+    texts = [(u * 20_000)[:16_000] for u in units]
+    prints = digests(texts, ranks)
+    edited = digests([t[:8_000] + plain[:8_000] for t in texts], ranks)
+    other = digests([plain], ranks)[0]
+    for i, own in enumerate(prints):
+        assert likeness(own, edited[i]) > 0.3 and likeness(own, other) < 0.2
+        assert all(likeness(own, p) < 0.2 for k, p in enumerate(prints) if k != i)
+
+
 PAGE = """<html><head><title>T</title><script>var a="</p>";</script></head><body>
 <header>Top</header><nav><ul><li><a href=/a>One</a></li><li>Two</li></ul></nav>
 <div class="cookie-notice"><p>We use cookies, as everyone does. Do you agree?</p></div>
