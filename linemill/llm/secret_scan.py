@@ -31,6 +31,17 @@ class SecretRule:
     least: int = 1
 
 
+#: What stands between the parts of a key: white space, quotes, or line ends written as ``\n``.
+_GAP = r"""(?:[\s"'>]|\\[nrt])++"""
+#: A private key up to its END line.  Without one before the next BEGIN line, it goes on over header
+#: fields and base64 as far as these reach, with a last line that may be short.
+PRIVATE_KEY = (
+    r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"
+    r"(?:(?:(?!-----BEGIN )[\s\S])*?-----END (?:[A-Z]+ )*PRIVATE KEY-----"
+    rf"|(?:(?:{_GAP}[A-Za-z-]+:[^\n\\]*+)*+(?:{_GAP}[A-Za-z0-9+/=]{{16,}}+)++"
+    rf"(?:{_GAP}[A-Za-z0-9+/]{{1,15}}+(?:=++|(?![\x20\t]*+[^\s\\\"'])))?+)?+)"
+)
+
 RULES = [
     SecretRule(
         "assign",
@@ -40,7 +51,7 @@ RULES = [
     ),
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
-    SecretRule("private_key", r"-----BEGIN (?:[A-Z]+ )*PRIVATE KEY-----"),
+    SecretRule("private_key", PRIVATE_KEY),
     SecretRule("github", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abp]-[A-Za-z0-9-]{10,}"),
 ]

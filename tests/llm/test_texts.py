@@ -59,6 +59,29 @@ def test_secrets_are_masked(spark):
     assert dict(masked.collect()) == {1: "é [secret], ok", 2: "fine", 3: None}
 
 
+def test_private_keys_are_masked_whole(spark):
+    draw = random.Random(13)  # the keys are made up for the test
+    lines = ["".join(draw.choice("ABCxyz0189+/") for _ in range(64)) for _ in range(20)] + ["Qk9+/x=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    long = lines[:-1] * 2_000 + lines[-1:]
+    texts = [
+        ("\n".join(["a", begin, *lines, end, "b c"]), "a\n[secret]\nb c"),
+        ("\r\n".join(["a", begin, *fields, *lines, end, "b c"]), "a\r\n[secret]\r\nb c"),
+        ("\\n".join(["a '" + begin, *lines, end + "' b"]), "a '[secret]' b"),
+        ("\n".join(["a", begin, *lines, "b c"]), "a\n[secret]\nb c"),
+        ("\n".join(["a", begin, *fields, *lines[:-1], "Qk9"]), "a\n[secret]"),
+        ("\n".join(["a", begin, *lines, begin, *lines, end, "b c"]), "a\n[secret]\n[secret]\nb c"),
+        ("\n".join(["a", begin, *long, "b c"]), "a\n[secret]\nb c"),
+        ("\n".join(["a", begin, *long, end, "b c"]), "a\n[secret]\nb c"),
+        (f"It starts with {begin} as a rule.", "It starts with [secret] as a rule."),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    masked = dict(scan_secrets(docs).select("doc_id", mask_secrets(F.col("text"), F.col("secrets"))).collect())
+    for i, (_, want) in enumerate(texts):
+        assert masked[i] == want
+
+
 def test_trigram_queries():
     assert trigram_query("[0-9a-f]{24,}") == []
     assert trigram_query("AKIA[A-Z]+") == [[{"aki", "kia"}]]
