@@ -3,8 +3,9 @@
 Every block of text lies at the end of a path of tags.  Paths of main text gather long blocks
 with punctuation, those of menus and links gather short ones without.  Both ratios are smoothed
 along the page, fused, and compared with the best path's; the parts of the page that hold the
-paths above the threshold are the main text.  Parts that name themselves as something else
-(navigation, footers, forms, adverts, comments) never take part.
+paths above the threshold are the main text.  Navigation, footers and forms never take part, nor
+do parts whose names say that they are something else (adverts, comments), unless they are
+wrappers around the page's article or around all that could be one.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ OTHER_NAMES = frozenset(
     "popup promo related share sharing sidebar social sponsor sponsored subscribe toolbar widget "
     "complementary contentinfo disqus replies".split()
 )
+#: Share of a page's text that its article has at least.
+LEAST_ARTICLE = 0.1
 #: Elements that a new one of the same kind ends.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 
@@ -47,10 +50,14 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，！？、]")
 
 @dataclass
 class Block:
-    """A run of text between block tags, its tag path and the parts of the page around it."""
+    """A run of text between block tags, its tag path and the parts of the page around it.
+
+    ``named_other`` are those parts, outermost first, whose names mark them as not main text.
+    """
 
     path: str
     within: tuple[int, ...]
+    named_other: tuple[int, ...]
     text: str
 
 
@@ -62,9 +69,10 @@ def _named_other(attributes: str) -> bool:
 
 
 def text_blocks(html: str) -> list[Block]:
-    """The page's blocks of text in order, without those in parts that aren't main text."""
+    """The page's blocks of text in order, without those in tags that never hold main text."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, bool]] = []  # name, number of the element, whether to leave out
+    # Name and number of each open element, whether to leave it out, and if its names say so.
+    stack: list[tuple[str, int, bool, bool]] = []
     parts: list[str] = []
     at = number = 0
 
@@ -73,7 +81,8 @@ def text_blocks(html: str) -> list[Block]:
         parts.clear()
         if text and not (stack and stack[-1][2]):
             outer = [s for s in stack if s[0] not in INLINE]
-            blocks.append(Block("/".join(s[0] for s in outer), tuple(s[1] for s in outer), text))
+            other = tuple(s[1] for s in stack if s[3])
+            blocks.append(Block("/".join(s[0] for s in outer), tuple(s[1] for s in outer), other, text))
 
     while tag := _TAG.search(html, at):
         parts.append(html[at : tag.start()])
@@ -103,12 +112,59 @@ def text_blocks(html: str) -> list[Block]:
                 del stack[open_ones[-1] :]
         number += 1
         left_out = (bool(stack) and stack[-1][2]) or name in NOT_TEXT
-        stack.append((name, number, left_out or (name not in ("html", "body") and _named_other(tag[3]))))
+        stack.append((name, number, left_out, name not in ("html", "body") and _named_other(tag[3])))
     parts.append(html[at:])
     close_block()
     return blocks
 
 
+def _article_wrappers(blocks: list[Block]) -> set[int]:
+    """The article with the most text, or else such a ``main`` element, and all parts around it.
+
+    One with less than ``LEAST_ARTICLE`` of the page's text is a teaser or a comment.
+    """
+    least = LEAST_ARTICLE * sum(len(b.text) for b in blocks)
+    for name in ("article", "main"):
+        sizes: dict[tuple[int, ...], int] = defaultdict(int)
+        for block in blocks:
+            for i, part in enumerate(block.path.split("/")):
+                if part == name:
+                    sizes[block.within[: i + 1]] += len(block.text)
+        if sizes and max(sizes.values()) >= least:
+            return set(max(sizes, key=sizes.__getitem__))
+    return set()
+
+
+def without_other_parts(blocks: list[Block], threshold: float) -> list[Block]:
+    """Blocks without those in parts whose names mark them as something else.
+
+    The names of a part don't count if it holds the page's article or, on a page without one, if
+    nothing outside comes near its best block.  Outer parts are decided before those within them.
+    """
+    if not any(b.named_other for b in blocks):
+        return blocks
+    score = {id(b): len(b.text) * (1 + len(_PUNCTUATION.findall(b.text))) for b in blocks}
+    wrappers = _article_wrappers(blocks)
+    kept, open_ones, depth = set(), blocks, 0
+    best = 0
+    while open_ones:
+        free = [b for b in open_ones if len(b.named_other) == depth]
+        kept.update(map(id, free))
+        best = max([best, *(score[id(b)] for b in free)])
+        inner: dict[int, list[Block]] = defaultdict(list)
+        for block in open_ones:
+            if len(block.named_other) > depth:
+                inner[block.named_other[depth]].append(block)
+        open_ones = [
+            b
+            for part, own in inner.items()
+            if (part in wrappers if wrappers else best < threshold * max(score[id(b)] for b in own))
+            for b in own
+        ]
+        depth += 1
+    return [b for b in blocks if id(b) in kept]
+
+
 def path_scores(blocks: list[Block], width: int = 1) -> dict[str, float]:
     """Fused ratio of each path: text length and punctuation per block, smoothed over the page."""
     texts: dict[str, list[Block]] = defaultdict(list)
@@ -131,7 +187,7 @@ def path_scores(blocks: list[Block], width: int = 1) -> dict[str, float]:
 
 def main_text(html: str, threshold: float = 0.3) -> str:
     """Main text of a page: its blocks, with an empty line between them."""
-    blocks = text_blocks(html)
+    blocks = without_other_parts(text_blocks(html), threshold)
     if not blocks:
         return ""
     scores = path_scores(blocks)

@@ -209,6 +209,17 @@ def test_main_text(spark):
     assert [r["main_text"] for r in extract_main_text(pages).collect()] == [want, "", "", "a < b", "<p"]
 
 
+@pytest.mark.parametrize("names", ["content-sidebar-wrap", "no-sidebar", "post has-comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_main_text_in_wrappers_named_after_other_parts(names, tag):
+    article = ["A first paragraph, of some length, with marks.", "A second one; it says more, and then it ends."]
+    page = f"""<body><p>Our site</p><div class="{names}"><{tag}><p>{article[0]}</p><p>{article[1]}</p></{tag}>
+<div class="sidebar"><p>Other things, which are of no interest here.</p></div>
+<section id="comments"><p>A reader wrote this, at length, and with marks. Really!</p></section></div></body>"""
+    assert main_text(page) == "\n\n".join(article)
+    assert main_text(f'<{tag} class="{names}"><p>{article[0]}</p></{tag}>') == article[0]
+
+
 def test_urls_are_held_against_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     history = spark.createDataFrame(
