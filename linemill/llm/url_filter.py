@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from linemill.llm.arrays import let
 
-#: Entries name at most so many parts of a path.
-MAX_PATH_PARTS = 8
-
 
 def active_intervals(history: DataFrame) -> DataFrame:
     """Intervals (``entry``, ``since``, ``until``) from rows (``entry``, ``at``, ``active``).
@@ -35,9 +32,9 @@ def active_intervals(history: DataFrame) -> DataFrame:
     )
 
 
-def url_keys(url: Column) -> Column:
+def url_keys(url: Column, path_parts: int) -> Column:
     """What entries can name a URL by: its host, the domains above, and its host with each start
-    of its path.  Scheme, user, port, a leading ``www.``, query and fragment play no part."""
+    of its path, up to the number of parts that the longest entry has.  Scheme, user, port, a leading ``www.``, query and fragment play no part."""
     plain = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://|[?#].*$", "")
     host = F.regexp_replace(F.regexp_extract(plain, r"^[^/]*", 0), r"^.*@|:\d*$|\.$", "")
     bare = F.regexp_replace(host, r"^www\.", "")
@@ -51,9 +48,9 @@ def url_keys(url: Column) -> Column:
 
     def starts(parts: Column) -> Column:
         return F.when(
-            F.size(parts) > 0,
+            (F.size(parts) > 0) & F.lit(path_parts > 0),
             F.transform(
-                F.sequence(F.lit(1), F.least(F.size(parts), F.lit(MAX_PATH_PARTS))),
+                F.sequence(F.lit(1), F.least(F.size(parts), F.lit(max(path_parts, 1)))),
                 lambda n: F.concat_ws("/", bare, F.slice(parts, F.lit(1), n)),
             ),
         ).otherwise(F.array().cast("array<string>"))
@@ -72,11 +69,12 @@ def filter_urls(
     Captures without URL or time aren't blocked.  Other columns pass through; columns that have
     one of the two names are replaced.
     """
+    path_parts = history.agg(F.max(F.size(F.split("entry", "/")) - 1)).first()[0] or 0
     asked = (
         captures.select(F.col(url_col).alias("_url"), F.col(time_col).alias("_at"))
         .dropna()
         .distinct()
-        .withColumn("_key", F.explode(url_keys(F.col("_url"))))
+        .withColumn("_key", F.explode(url_keys(F.col("_url"), path_parts)))
     )
     held = active_intervals(history)
     hits = (

@@ -223,12 +223,13 @@ def test_main_text_in_wrappers_named_after_other_parts(names, tag):
 def test_urls_are_held_against_the_list_of_their_day(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     history = spark.createDataFrame(
-        [("bad.example", day(5), True), ("bad.example", day(10), False), ("bad.example", day(5), True), ("ok.example/ads", day(1), True), (None, day(1), True)],
+        [("bad.example", day(5), True), ("bad.example", day(10), False), ("bad.example", day(5), True), ("ok.example/ads", day(1), True), ("ok.example/1/2/3/4/5/6/7/8/9/10", day(1), True), (None, day(1), True)],
         "entry string, at timestamp, active boolean",
     )
     asked = [
         ("http://www.bad.example/x", 4, None), ("http://www.bad.example/x", 5, "bad.example"), ("https://sub.bad.example:80?q", 9, "bad.example"),
         ("http://bad.example", 10, None), ("http://ok.example/ads/1", 2, "ok.example/ads"), ("http://ok.example/adsense", 2, None),
+        ("http://ok.example/1/2/3/4/5/6/7/8/9/10/11", 2, "ok.example/1/2/3/4/5/6/7/8/9/10"), ("http://ok.example/1/2/3/4/5/6/7/8/9", 2, None),
         ("http://notbad.example", 6, None), ("", 6, None), (None, 6, None), ("http://www.bad.example/x", 5, "bad.example"),
     ]
     captures = spark.createDataFrame([(u, day(n), w) for u, n, w in asked], "url string, fetched_at timestamp, want string")
