@@ -1,9 +1,4 @@
-"""Shared fixtures: one local Spark session and the test data folders.
-
-The folder holding the data sets ``sf0.001``, ``sf0.01`` and ``sf0.1`` (and the small
-``odd`` set of nulls, repeats and repeated keys, when present) comes from the
-environment variable ``TEST_DATA_DIR``.
-"""
+"""Shared fixtures: one local Spark session and the test data folders."""
 
 from __future__ import annotations
 
@@ -11,21 +6,10 @@ import os
 
 import pytest
 
+from datasets import data_root
 from linemill.session import build_session
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-def table_sets() -> list[str]:
-    """The small data sets the reference-SQL tests run on."""
-    names = ["sf0.001"]
-    if os.path.isdir(os.path.join(data_root(), "odd")):
-        names.append("odd")
-    return names
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(app_name="linemill-tests", master="local[4]", shuffle_partitions=8)

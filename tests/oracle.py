@@ -16,13 +16,12 @@ TABLES = [
     "int_pairs",
     "weather_obs",
     "borrow_log",
+    "file_blocks",
+    "item_log",
+    "essays",
 ]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

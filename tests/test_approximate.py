@@ -8,7 +8,7 @@ import os
 import pytest
 
 import oracle
-from conftest import data_root, table_sets
+from datasets import data_root, table_sets
 from linemill.plans import integers, integers_sql, loans, prose, weather
 
 

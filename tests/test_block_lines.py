@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import table_sets, data_root
+from datasets import data_root, table_sets
 from linemill.operators.block_lines import block_lines
 from linemill.plans import prose
 

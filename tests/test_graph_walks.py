@@ -12,7 +12,7 @@ from collections import defaultdict, deque
 import duckdb
 import pytest
 
-from conftest import data_root, table_sets
+from datasets import data_root, table_sets
 from linemill.plans import family
 
 

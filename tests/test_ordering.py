@@ -7,7 +7,7 @@ import os
 import pytest
 
 import oracle
-from conftest import data_root, table_sets
+from datasets import data_root, table_sets
 from pyspark.sql import functions as F
 
 from linemill.operators.ordering import global_row_number

@@ -14,7 +14,7 @@ import os
 import pytest
 
 import oracle
-from conftest import data_root, table_sets
+from datasets import data_root, table_sets
 
 MODULES = ["prose", "keyed", "family", "integers", "weather", "loans"]
 
