@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linemill.llm.embedding_join import link_vectors
 from linemill.llm.html_extraction import extract_main_text
 from linemill.llm.language_id import fit_language_model, label_languages
 from linemill.llm.ngram_join import link_similar
@@ -152,3 +153,8 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of every document by links of nine tenths likeness in runs of three words."""
     docs = read_table(spark, data_dir, "documents", "doc_id", "text")
     return link_similar(docs, size=3, percent=90)
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of every embedding by links of a cosine of 0.98 or more within its label."""
+    return link_vectors(read_table(spark, data_dir, "embeddings", "vec_id", "embedding", "label"))
