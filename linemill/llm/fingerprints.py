@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.llm.worker_memory import release, small_slices
+
 WINDOW = 64
 #: Neighbouring windows among which the rarest one is looked for.
 STRETCH = 64
@@ -27,6 +29,8 @@ FILTER_BITS = 2048
 FEATURES_PER_FILTER = 160
 BITS_PER_FEATURE = 5
 LEVELS = 1000
+#: Bytes of a long text that are looked at together.
+SPAN = 1 << 18
 
 _SHORTEST = WINDOW + STRETCH - 1
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -82,11 +86,15 @@ def entropy_ranks(docs: DataFrame, text_col: str = "text", least_level: int = 30
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
         total = np.zeros(LEVELS + 1, np.int64)
         for batch in batches:
-            for part in _pieces([t or "" for t in batch[0].to_pylist()]):
-                data, _ = joined_bytes(part)
-                total += np.bincount(window_entropies(data), minlength=LEVELS + 1)
+            for texts in small_slices(batch[0]):
+                for part in _pieces(texts):
+                    data, _ = joined_bytes(part)
+                    for at in range(0, len(data) - WINDOW + 1, SPAN):
+                        levels = window_entropies(data[at : at + SPAN + WINDOW - 1])
+                        total += np.bincount(levels, minlength=LEVELS + 1)
         yield pa.RecordBatch.from_pydict({"level": np.arange(LEVELS + 1), "n": total})
 
     rows = (
@@ -105,20 +113,37 @@ def entropy_ranks(docs: DataFrame, text_col: str = "text", least_level: int = 30
     return ranks
 
 
-def stretch_winners(ranks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Positions of the windows that win a stretch, the text of each, and how many it wins."""
-    places = np.arange(len(ranks), dtype=np.int64)
-    lowest = (ranks << 32) | places  # ties go to the first window
+def _span_winners(data: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The window that wins each stretch, by its position."""
+    ranked = ranks[window_entropies(data)]
+    lowest = (ranked << 32) | np.arange(len(ranked))  # ties go to the first window
     width = 1
     while width < STRETCH:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
-    starts = np.arange(len(lowest))
-    owner = np.searchsorted(bounds, starts, side="right") - 1
-    whole = starts + _SHORTEST <= bounds[owner + 1]
-    winners, owner = lowest[whole] & 0xFFFFFFFF, owner[whole]
+    return lowest & 0xFFFFFFFF
+
+
+def stretch_winners(
+    data: np.ndarray, ranks: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of the windows that win a stretch, the text of each, and how many it wins.
+
+    The data are read in spans that overlap by a stretch, so memory doesn't grow with a text.
+    """
+    found = []
+    for at in range(0, len(data) - _SHORTEST + 1, SPAN):
+        winners = at + _span_winners(data[at : at + SPAN + _SHORTEST - 1], ranks)
+        starts = np.arange(at, at + len(winners))
+        owner = np.searchsorted(bounds, starts, side="right") - 1
+        whole = starts + _SHORTEST <= bounds[owner + 1]
+        winners, owner = winners[whole], owner[whole]
+        first = np.flatnonzero(np.append(True, winners[1:] != winners[:-1])[: len(winners)])
+        found.append((winners[first], owner[first], np.diff(np.append(first, len(winners)))))
+    winners, owner, wins = (np.concatenate(columns) for columns in zip(*found))
+    # A window can win on both sides of a span's end.
     first = np.flatnonzero(np.append(True, winners[1:] != winners[:-1]))
-    return winners[first], owner[first], np.diff(np.append(first, len(winners)))
+    return winners[first], owner[first], np.add.reduceat(wins, first)
 
 
 def window_hashes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -138,7 +163,7 @@ def select_features(data: np.ndarray, ranks: np.ndarray, bounds: np.ndarray) ->
     a further one for every ``STRETCH`` more.  If no window of a text wins enough, the most that
     one of them wins is enough.
     """
-    places, text, wins = stretch_winners(ranks, bounds)
+    places, text, wins = stretch_winners(data, ranks, bounds)
     hashed = window_hashes(data, places)
     order = np.lexsort((hashed, text))
     same = (hashed[order][1:] == hashed[order][:-1]) & (text[order][1:] == text[order][:-1])
@@ -161,7 +186,7 @@ def digests(texts: Sequence[str], ranks: np.ndarray) -> list[np.ndarray]:
     out: list[np.ndarray] = []
     for part in _pieces(texts):
         data, bounds = joined_bytes(part)
-        hashed, text = select_features(data, ranks[window_entropies(data)], bounds)
+        hashed, text = select_features(data, ranks, bounds)
         found = np.bincount(text, minlength=len(part))
         starts = np.cumsum(found) - found
         chain = -(-found // FEATURES_PER_FILTER)
@@ -201,13 +226,15 @@ def add_fingerprint(
 ) -> DataFrame:
     """Add a column with the fingerprint of each text, its filters in base 64.
 
-    Equal texts have equal fingerprints; null and empty texts have an empty one.  Other columns
-    pass through; a column that already has the name is replaced.
+    Equal texts have equal fingerprints, repeated rows too; null and empty texts have an empty one.
+    An empty table stays empty.  Other columns pass through; a column that already has the name is
+    replaced.
     """
 
     @F.arrow_udf("string")
     def digest(column: pa.Array) -> pa.Array:
-        found = digests([t or "" for t in column.to_pylist()], ranks)
+        release()
+        found = (filters for texts in small_slices(column) for filters in digests(texts, ranks))
         return pa.array([base64.b64encode(f.tobytes()).decode() for f in found], pa.string())
 
     return docs.withColumn(name, digest.asNondeterministic()(F.col(text_col).cast("string")))
@@ -219,7 +246,11 @@ def _filters(fingerprint: str | None) -> np.ndarray:
 
 
 def add_likeness(docs: DataFrame, left: str, right: str, name: str) -> DataFrame:
-    """Add the likeness (0 to 1) of two columns of fingerprints; null counts as empty."""
+    """Add the likeness (0 to 1) of two columns of fingerprints; null counts as empty.
+
+    Repeated rows are each compared, an empty table stays empty, and a column that already has the
+    name is replaced.
+    """
 
     @F.arrow_udf("double")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linemill.llm.word_table import WordTable, slices
+from linemill.llm.word_table import WordTable
+from linemill.llm.worker_memory import memo, small_slices
 
 UNDETERMINED = "und"
 
@@ -285,8 +286,6 @@ def _verdict(text: str, values: np.ndarray, model: LanguageModel, penalty: float
     }
 
 
-_TABLES: dict[str, WordTable] = {}
-
 _RESULT = pa.struct(
     [
         ("lang", pa.string()),
@@ -317,14 +316,10 @@ def label_languages(
 
     @F.arrow_udf("struct<lang:string,score:double,spans:array<struct<start:bigint,end:bigint,lang:string>>>")
     def identify(column: pa.Array) -> pa.Array:
-        if model.key not in _TABLES:
-            _TABLES.clear()
-            _TABLES[model.key] = WordTable(model.word_scores, len(model.languages) + 1)
-        table = _TABLES[model.key]
-        texts = [t or "" for t in column.to_pylist()]
+        table = memo(model.key, lambda: WordTable(model.word_scores, len(model.languages) + 1))
         out = []
-        for part in slices(texts):
-            for text, rows in zip(texts[part], table.rows(texts[part])):
+        for texts in small_slices(column):
+            for text, rows in zip(texts, table.rows(texts)):
                 out.append(_verdict(text, table.values[rows], model, switch_penalty))
         return pa.array(out, type=_RESULT)
 

@@ -14,6 +14,7 @@ original; pairs that have it in common aren't formed again, as only groups are a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -22,11 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.storage import stored
+from linemill.llm.worker_memory import release, small_batches
 
 #: Share of its length by which the first order's prefix is longer, so that the next can choose.
 SLACK = 0.5
 SKETCH_WORDS = 4
 
+_GAP = re.compile(r"[\x20\x09-\x0D]")
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND = np.uint64(0xD6E8FEB86659FD93)
@@ -58,6 +61,16 @@ def _word_hashes(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return _mixed(hashed), np.searchsorted(starts, np.concatenate([[0], ends]))
 
 
+def _cut(text: str, max_chars: int) -> Iterator[str]:
+    """A text in parts of about that size, cut only at white space."""
+    start = 0
+    while start < len(text):
+        gap = _GAP.search(text, start + max_chars)
+        end = gap.start() if gap else len(text)
+        yield text[start:end]
+        start = end
+
+
 def shingle_sets(texts: Sequence[str], size: int, max_chars: int = 500_000) -> Iterator[np.ndarray]:
     """Set of hashed runs of ``size`` words of each text, ascending.
 
@@ -68,7 +81,14 @@ def shingle_sets(texts: Sequence[str], size: int, max_chars: int = 500_000) -> I
         held += len(text)
         if held < max_chars and i + 1 < len(texts):
             continue
-        words, firsts = _word_hashes(texts[start : i + 1])
+        if start < i and len(text) > max_chars:
+            yield from shingle_sets(texts[start:i], size, max_chars)
+            start = i
+        if len(text) > max_chars:
+            words = np.concatenate([_word_hashes([part])[0] for part in _cut(text, max_chars)])
+            firsts = np.array([0, len(words)])
+        else:
+            words, firsts = _word_hashes(texts[start : i + 1])
         start, held = i + 1, 0
         runs = np.zeros(max(0, len(words) - size + 1), np.uint64)
         for k in range(size):
@@ -108,7 +128,8 @@ def joined_tokens(n: int, percent: int) -> tuple[int, int]:
 
 def _described(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
     """A row for each text: its set's size, digest and sketch, and the tokens to choose from."""
-    for batch in batches:
+    release()
+    for batch in small_batches(batches, "text"):
         n, keep, digest, sketch, tokens = [], [], [], [], []
         for own in shingle_sets([t or "" for t in batch["text"].to_pylist()], size):
             longer, joined = joined_tokens(len(own), percent) if len(own) else (0, 0)
@@ -190,7 +211,8 @@ def _verified(
     few = needed.count() <= max_broadcast_rows
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        release()
+        for batch in small_batches(batches, "text"):
             found = list(shingle_sets([t or "" for t in batch["text"].to_pylist()], size))
             first = [np.sort(own * _SECOND)[: prefix_size(len(own), percent)] for own in found]
             yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,6 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_WORDS = 800_000
+from linemill.llm.worker_memory import memo, small_batches
+
+MAX_WORDS = 500_000
 
 _LAST_PLAIN_LETTER = "\u024f"
 _TRAILING_MARKS = ",.;:!?%&$*#|"
@@ -70,16 +71,13 @@ class WordTokens(dict):
         return ids
 
 
-_word_tokens = cache(WordTokens)
-
-
 def token_ids(texts: Sequence[str], tokenizer_file: str) -> Iterator[bytes]:
     """Token ids of each whole text, as little-endian unsigned 32-bit numbers.
 
     For byte-level tokenizers that lower the case, drop white space and part letters from marks:
     each distinct word is then encoded once, and a text's ids are those of its words in a row.
     """
-    known = _word_tokens(tokenizer_file)
+    known = memo(tokenizer_file, lambda: WordTokens(tokenizer_file))
     for text in texts:
         if len(known) > MAX_WORDS:
             known.clear()
@@ -106,7 +104,7 @@ def tokenized_pieces(
     kind = docs.schema[id_col].dataType.simpleString()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, "_text"):
             texts = [t or "" for t in batch["_text"].to_pylist()]
             row, start, length, crc, total, ids = [], [], [], [], [], []
             for i, coded in enumerate(token_ids(texts, tokenizer_file)):

@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linemill.llm.storage import stored
-from linemill.llm.word_table import WordTable, slices
+from linemill.llm.word_table import WordTable
+from linemill.llm.worker_memory import memo, small_slices
 
 # Second-person words in English, German, French and Spanish.
 SECOND_PERSON = frozenset(
@@ -124,23 +125,16 @@ def text_features(facts: np.ndarray) -> list[float]:
     ]
 
 
-_TABLES: dict[str, WordTable] = {}
-
-
 def with_features(docs: DataFrame, lexicon: dict[str, float], text_col: str = "text") -> DataFrame:
     """Add the column ``_features``, an array in the order of ``FEATURES``."""
     facts = WordFacts(lexicon)
 
     @F.arrow_udf("array<double>")
     def measure(column: pa.Array) -> pa.Array:
-        if facts.key not in _TABLES:
-            _TABLES.clear()
-            _TABLES[facts.key] = WordTable(facts.describe, 9)
-        table = _TABLES[facts.key]
-        texts = [t or "" for t in column.to_pylist()]
+        table = memo(facts.key, lambda: WordTable(facts.describe, 9))
         out = []
-        for part in slices(texts):
-            out += [text_features(table.values[rows]) for rows in table.rows(texts[part])]
+        for texts in small_slices(column):
+            out += [text_features(table.values[rows]) for rows in table.rows(texts)]
         return pa.array(out, pa.list_(pa.float64()))
 
     return docs.withColumn(
