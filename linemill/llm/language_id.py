@@ -17,7 +17,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.word_table import WordTable
@@ -137,24 +137,23 @@ def fit_language_model(
     docs: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    max_rows: int = 8_000,
-    max_grams: int = 200_000,
+    max_rows: int = 2_000,
+    max_grams: int = 50_000,
     seed: int = 17,
 ) -> LanguageModel:
     """Learn letter n-gram weights from labelled texts.
 
-    About ``max_rows`` rows, spread evenly over the labelled ones, are read in full; the model
-    keeps the ``max_grams`` highest counts of an n-gram in a language.  Rows without text or
-    label are passed over.  Without any labelled row, the model knows no language and calls
-    every text undetermined.
+    Of each language, about ``max_rows`` rows are read in full, spread evenly over its labelled ones,
+    and the ``max_grams`` n-grams with the highest counts are kept, so a rare language is learned
+    like any other.  Rows without text or label are passed over.  Without any labelled row, the model
+    knows no language and calls every text undetermined.
     """
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull()
     )
-    share = min(1.0, max_rows / max(1, labelled.select("lang").count()))
-    sample = labelled.where(F.col("text").isNotNull()).where(
-        F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000)) < int(1_000_000 * share)
-    )
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_n"))
+    drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000_000)) * F.col("_n") < 1_000_000_000 * max_rows
+    sample = labelled.where(F.col("text").isNotNull()).join(sizes, "lang").where(drawn)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words: dict[str, Counter] = defaultdict(Counter)
@@ -189,12 +188,15 @@ def fit_language_model(
                     }
                 )
 
+    # A language has at most one row per bucket.
+    by_count = Window.partitionBy("lang", F.col("script").isNull()).orderBy(F.desc("n"), "bucket")
     rows = (
-        sample.mapInArrow(count, "lang string, script string, bucket long, n long")
+        sample.select("text", "lang")
+        .mapInArrow(count, "lang string, script string, bucket long, n long")
         .groupBy("script", "bucket", "lang")
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.col("script").isNull(), F.desc("n"), "bucket", "lang")
-        .limit(max_grams)
+        .withColumn("_rank", F.row_number().over(by_count))
+        .where(F.col("script").isNotNull() | (F.col("_rank") <= max_grams))
         .collect()
     )
     return _model(rows)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linemill.llm.storage import stored
@@ -49,6 +49,8 @@ FEATURES = [
 #: A hit counts as aimed at the reader within so many words of a second-person word.
 NEAR = 5
 BEGINNINGS = (4, 5)
+#: What labelled texts are used for, in turn.
+PARTS = ("lexicon", "trees", "lexicon", "calibration")
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _OBFUSCATED = re.compile(r"[^\W\d_][*@$#!0-9]+[^\W\d_]")
@@ -143,9 +145,12 @@ def with_features(docs: DataFrame, lexicon: dict[str, float], text_col: str = "t
 
 
 def learn_lexicon(
-    labelled: DataFrame, max_entries: int = 5_000, least_odds: float = 1.5
+    labelled: DataFrame, least_odds: float = 1.5
 ) -> dict[str, float]:
-    """Keys that mark texts labelled 1, with their log-odds less two standard errors."""
+    """Keys that mark texts labelled 1, with their log-odds less two standard errors.
+
+    It has no more keys than the labelled texts, whose number the caller bounds.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (Counter(), Counter())
@@ -179,8 +184,6 @@ def learn_lexicon(
         counts.where("key <> '' and toxic >= 3")
         .select("key", weight.alias("weight"))
         .where(F.col("weight") >= least_odds)
-        .orderBy(F.desc("weight"), "key")
-        .limit(max_entries)
         .collect()
     )
     return {r["key"]: r["weight"] for r in rows}
@@ -207,26 +210,28 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a table of texts with labels 0 and 1, which the caller keeps to a bounded size.
 
-    One half of the texts teaches the lexicon and calibrates, the other one grows the trees.
-    Rows without text count as empty texts, rows without label are passed over.
+    Half of the texts with either label teach the lexicon, a quarter grows the trees, and another
+    one, which neither has seen, calibrates.  Rows without text count as empty texts, rows without
+    label are passed over.
     """
+    mixed = Window.partitionBy("label").orderBy(F.xxhash64("text"))
     rows = stored(
         labelled.select(
             F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
             F.col(label_col).cast("double").alias("label"),
         )
         .where(F.col("label").isin(0.0, 1.0))
-        .withColumn("_half", F.pmod(F.xxhash64("text"), F.lit(2))),
+        .withColumn("_part", F.element_at(F.array(*map(F.lit, PARTS)), F.row_number().over(mixed) % 4 + 1)),
         "labelled",
     )
-    lexicon = learn_lexicon(rows.where("_half = 0"))
+    lexicon = learn_lexicon(rows.where("_part = 'lexicon'"))
     known = stored(
-        with_features(rows, lexicon).select("label", "_half", "_features"), "labelled-features"
+        with_features(rows, lexicon).select("label", "_part", "_features"), "labelled-features"
     )
-    seen = {(r["_half"], r["label"]): r["count"] for r in known.groupBy("_half", "label").count().collect()}
+    seen = {(r["_part"], r["label"]): r["count"] for r in known.groupBy("_part", "label").count().collect()}
     rate = sum(n for (_, label), n in seen.items() if label) / max(1, sum(seen.values()))
     model = ToxicityModel(lexicon, rate)
-    if len(seen) < 4:
+    if len(seen) < 6:
         return model
     model.trees = GBTClassifier(
         featuresCol="_vector",
@@ -236,10 +241,10 @@ def fit_toxicity_model(
         maxDepth=3,
         stepSize=0.3,
         seed=1,
-    ).fit(known.where("_half = 1").withColumn("_vector", array_to_vector("_features")))
+    ).fit(known.where("_part = 'trees'").withColumn("_vector", array_to_vector("_features")))
     model.calibration = IsotonicRegression(
         featuresCol="_margin", labelCol="label", predictionCol="_score"
-    ).fit(model.margins(known.where("_half = 0")).select("_margin", "label"))
+    ).fit(model.margins(known.where("_part = 'calibration'")).select("_margin", "label"))
     return model
 
 
