@@ -1,19 +1,20 @@
-"""Encoding text to SentencePiece ids and back, over a vocabulary with scores.
+"""Encoding text to SentencePiece ids and back, over a vocabulary of merges.
 
-An Aho-Corasick automaton over the pieces reads a text once.  At each position its output links
-give every piece that ends there, and each relaxes the best score up to that position.  Going
-back from the end gives the segmentation with the highest total score.  Characters that no piece
-covers are written as bytes, so decoding gives back every text exactly.
+In such a vocabulary a piece's score says when it is merged, so the highest sum of scores means
+nothing.  What makes a segmentation the model's own is that every two neighbours are what the merges
+leave of these two.  An Aho-Corasick automaton over the pieces reads a text once.  At each position
+its output links give every piece that ends there, and the one that fits the piece before it is the
+best, and only, way to end there.  Going back from the end gives the segmentation.  Characters that
+no piece covers are written as bytes, so decoding gives back every text exactly.
 
-Pieces hold the space mark only in front, so the best segmentation never depends on what lies
-across a space: each distinct word is segmented once.
+Pieces hold the space mark only in front, so the segmentation never depends on what lies across a
+space: each distinct word is segmented once.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linemill.llm.worker_memory import memo, small_slices
+
 SPACE = "▁"
 MAX_WORDS = 400_000
-#: A byte scores so much less than the worst piece.
-BYTE_PENALTY = 10.0
+#: Pairs of pieces whose fit is remembered.
+MAX_PAIRS = 400_000
 
 _UNITS = re.compile(r" *[^ ]+| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -40,13 +43,14 @@ class PieceCodec(dict):
         self.byte_ids = list(byte_ids)
         self.automaton = ahocorasick.Automaton()
         self.written: dict[int, bytes] = {i: bytes([b]) for b, i in enumerate(byte_ids)}
-        worst = 0.0
+        self.scores: dict[str, float] = {}
+        self.numbers: dict[str, int] = {}
+        self.fitting: dict[tuple[str, str], bool] = {}
         for number, piece, score in pieces:
-            self.automaton.add_word(piece, (len(piece), score, number))
+            self.automaton.add_word(piece, piece)
             self.written[number] = piece.replace(SPACE, " ").encode()
-            worst = min(worst, score if score > -1e8 else 0.0)
+            self.scores[piece], self.numbers[piece] = score, number
         self.automaton.make_automaton()
-        self.byte_score = worst - BYTE_PENALTY
 
     @classmethod
     def from_file(cls, path: str) -> PieceCodec:
@@ -65,37 +69,50 @@ class PieceCodec(dict):
         self[word] = ids = np.array(self.segment(" " + word), np.int32).tobytes()
         return ids
 
+    def merged(self, text: str) -> list[str]:
+        """What the merges make of a short text: the best piece first, on a tie the leftmost."""
+        parts = list(text)
+        while True:
+            known = [(-self.scores[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
+            if not known:
+                return parts
+            at = min(known)[1]
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+
+    def fits(self, before: str, piece: str) -> bool:
+        """Find out whether the merges leave two neighbouring pieces as they are, and remember it."""
+        if len(self.fitting) > MAX_PAIRS:
+            self.fitting.clear()
+        fit = self.fitting[before, piece] = self.merged(before + piece) == [before, piece]
+        return fit
+
     def segment(self, unit: str) -> list[int]:
-        """Ids of the segmentation with the highest score, found in one pass."""
+        """Ids of the model's own segmentation, found in one pass."""
         # A literal space mark is hidden from the pieces, so that it's written as bytes.
         text = unit.replace(SPACE, "\0").replace(" ", SPACE)
-        best = [0.0] * (len(text) + 1)
-        taken = [(0, -1)] * (len(text) + 1)
-        reached = 0
-
-        def step(until: int) -> None:
-            nonlocal reached
-            while reached < until:
-                best[reached + 1] = best[reached] + self.byte_score * len(unit[reached].encode())
-                taken[reached + 1] = (1, -1)
-                reached += 1
-
-        for last, (size, score, number) in self.automaton.iter(text):
-            end = last + 1
-            step(end)
-            total = best[end - size] + score
-            if total > best[end]:
-                best[end], taken[end] = total, (size, number)
-        step(len(text))
+        # The piece that ends at each position; where none fits, the character stands alone.
+        last: list[str] = [""] * (len(text) + 1)
+        known = self.fitting.get
+        for at, piece in self.automaton.iter(text):
+            if last[at + 1]:
+                continue
+            if start := at + 1 - len(piece):
+                before = last[start] or text[start - 1]
+                if (fit := known((before, piece))) is None:
+                    fit = self.fits(before, piece)
+                if not fit:
+                    continue
+            last[at + 1] = piece
         ids: list[int] = []
         end = len(text)
         while end:
-            size, number = taken[end]
-            if number >= 0:
+            piece = last[end] or text[end - 1]
+            number = self.numbers.get(piece)
+            if number is not None:
                 ids.append(number)
             else:
                 ids.extend(self.byte_ids[b] for b in reversed(unit[end - 1].encode()))
-            end -= size
+            end -= len(piece)
         return ids[::-1]
 
     def encode(self, text: str) -> np.ndarray:
@@ -121,19 +138,22 @@ class PieceCodec(dict):
             return pa.array([t.decode(errors="replace") for t in whole.to_pylist()], pa.string())
 
 
-@cache
 def _codec(model_file: str) -> PieceCodec:
-    return PieceCodec.from_file(model_file)
+    return memo(model_file, lambda: PieceCodec.from_file(model_file))
 
 
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
-    """Add ``piece_ids``.  Null and empty texts have none.  Other columns pass through; a column
-    of that name is replaced."""
+    """Add ``piece_ids``, the ids that the model's own encoder gives.
+
+    Only the space mark as a character of a text differs: it is written as bytes, since it would be
+    read back as a space.  Null and empty texts have no ids.  Repeated rows are each encoded, and an
+    empty table stays empty.  Other columns pass through; a column of that name is replaced.
+    """
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
         codec = _codec(model_file)
-        found = [codec.encode(text or "") for text in column.to_pylist()]
+        found = [codec.encode(text) for texts in small_slices(column) for text in texts]
         offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
         return pa.ListArray.from_arrays(offsets, np.concatenate([*found, np.zeros(0, np.int32)]))
 
@@ -141,8 +161,11 @@ def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> D
 
 
 def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids") -> DataFrame:
-    """Add ``decoded``, the text of the ids; empty for null and no ids.  Other columns pass
-    through; a column of that name is replaced."""
+    """Add ``decoded``, the text of the ids; empty for null and no ids.
+
+    Repeated rows are each decoded, and an empty table stays empty.  Other columns pass through; a
+    column of that name is replaced.
+    """
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:

@@ -128,22 +128,15 @@ def test_every_token_is_packed_once(odd_docs, empty_docs):
     assert pack_documents(empty_docs, WORD_TOKENIZER).count() == 0
 
 
-def test_segmentation_has_the_highest_score():
+def test_pieces_are_those_of_the_models_encoder():
+    from sentencepiece import SentencePieceProcessor
+
     draw = random.Random(10)
-    pieces = [(256 + i, p, -draw.random() * 5 - 1) for i, p in enumerate(["▁", "a", "b", "ab", "ba", "▁a", "▁ab", "bab", "aba"])]
-    codec = PieceCodec(pieces, range(256))
-    score = {p: s for _, p, s in pieces}
-
-    def best(text):
-        if not text:
-            return 0.0
-        return max(score[text[:n]] + best(text[n:]) for n in range(1, len(text) + 1) if text[:n] in score)
-
-    names = {i: p for i, p, _ in pieces}
-    for _ in range(200):
-        text = "".join(draw.choice("ab ") for _ in range(draw.randrange(1, 12)))
-        ids = codec.encode(text)
-        assert sum(score[names[i]] for i in ids) == pytest.approx(best("▁" + text.replace(" ", "▁")))
+    letters = " \n\taábcehinrstßéÉ你😀.,0'\0the "
+    texts = ["".join(draw.choice(letters) for _ in range(40)) for _ in range(2_000)] + ["", " ", "x" * 5_000]
+    codec = PieceCodec.from_file(PIECES)
+    for text, ids in zip(texts, SentencePieceProcessor(model_file=PIECES).encode(texts, num_threads=1)):
+        assert codec.encode(text).tolist() == ids
 
 
 def test_pieces_round_trip(spark, odd_docs, empty_docs):
