@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from linemill.llm.storage import stored
 from linemill.llm.word_table import WordTable
 from linemill.llm.worker_memory import memo, small_slices
 
@@ -151,7 +152,8 @@ def fit_language_model(
     labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         F.col("lang").isNotNull()
     )
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("_n"))
+    # As a table, whose size is known before the join, it can go to the texts.
+    sizes = stored(labelled.groupBy("lang").agg(F.count("*").alias("_n")), "languages")
     drawn = F.pmod(F.xxhash64("text", F.lit(seed)), F.lit(1_000_000_000)) * F.col("_n") < 1_000_000_000 * max_rows
     sample = labelled.where(F.col("text").isNotNull()).join(sizes, "lang").where(drawn)
 
