@@ -37,11 +37,10 @@ from linemill.operators.records import (
     shard_of,
 )
 from linemill.operators.tokens import adjacent_pairs
-from linemill.plans.prose import offset_index_of
 from linemill.session import build_session
 from linemill.sources.outputs import store
 from linemill.sources.sinks import write_kv, write_sharded
-from linemill.sources.text_files import read_lines, read_whole_files
+from linemill.sources.text_files import read_lines, read_lines_with_offsets
 
 SHARDS = 3
 
@@ -77,7 +76,7 @@ def inverted_index(spark: SparkSession, inputs: Sequence[str], output: str) -> N
 
 
 def offset_index(spark: SparkSession, inputs: Sequence[str], output: str) -> None:
-    index = offset_index_of(read_whole_files(spark, *inputs))
+    index = text.offset_index(read_lines_with_offsets(spark, *inputs))
     write_kv(index, output, ["word", "postings"], ["word"])
 
 

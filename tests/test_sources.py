@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import glob
 import os
+import random
 
+from linemill.operators.lines import file_lines
 from linemill.operators.records import shard_of
 from linemill.plans import prose
 from linemill.sources import read_lines, read_lines_with_offsets, read_whole_files, write_kv, write_sharded
@@ -61,6 +63,29 @@ def test_offsets_and_names_survive_odd_files(spark, tmp_path):
     assert counts["hello"] == 1 and counts["Zeile"] == 1 and "﻿hello" not in counts
 
 
+def test_lines_of_split_files_are_those_of_whole_ones(spark, tmp_path):
+    # Made-up files, much longer than a split here.
+    draw = random.Random(2)
+    parts = ["word", "é", " ", "\t", "你好", "x" * 40, "\n", "\n", "\r\n", "\r\n", "\r"]
+    for name in range(12):
+        body = "".join(draw.choice(parts) for _ in range(draw.choice([1, 40, 2_000])))
+        _write(str(tmp_path / f"in/{name}.txt"), ("\ufeff" * (name % 3 == 0) + "a" + body + "\n" * (name % 2)).encode())
+    _write(str(tmp_path / "in/cr.txt"), b"one\rtwo\r\rfour")
+    folder = str(tmp_path / "in")
+    settings = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        assert spark.read.text(folder).rdd.getNumPartitions() > 20
+        got = read_lines_with_offsets(spark, folder).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    want = file_lines(read_whole_files(spark, folder)).select("path", "file", "line_no", "byte_offset", "line").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+
+
 def test_write_kv_orders_and_refuses_existing_folder(spark, tmp_path):
     df = spark.createDataFrame([("b", 2), ("", 1), ("a b", 3), ("ä", 4)], "key string, n bigint").repartition(3)
     out = str(tmp_path / "kv")
