@@ -46,6 +46,23 @@ def accepted(df: DataFrame) -> DataFrame:
     return df.filter(_is_ok(df)).drop("reason", _OK)
 
 
+class MalformedLineError(ValueError):
+    """A strict run met a line that doesn't parse; the attributes say where and why."""
+
+    def __init__(self, src_file: str, byte_offset: int | None, reason: str, line: str) -> None:
+        place = src_file if byte_offset is None else f"{src_file} at byte {byte_offset}"
+        super().__init__(f"{place}: {reason}: {line[:200]!r}")
+        self.src_file, self.byte_offset, self.reason, self.line = src_file, byte_offset, reason, line
+
+
+def require_well_formed(df: DataFrame, line_col: str = "line") -> None:
+    """Raise ``MalformedLineError`` if a parsed row was rejected; any one of them is named."""
+    offset = F.col("byte_offset") if "byte_offset" in df.columns else F.lit(None).cast("bigint")
+    bad = df.filter(~_is_ok(df)).select("src_file", offset.alias("byte_offset"), "reason", line_col).first()
+    if bad:
+        raise MalformedLineError(*bad)
+
+
 def quarantine(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Rejected rows with their provenance: ``(src_file, byte_offset, line, reason)``."""
     return df.filter(~_is_ok(df)).select(

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linemill.operators import graph
+from linemill.operators.families import child_families, family_sizes
 from linemill.operators.quality import repeats_per_file
-from linemill.operators.records import accepted, write_quarantine
+from linemill.operators.records import accepted, require_well_formed, write_quarantine
 from linemill.operators.records import parse_edges as parse
 from linemill.session import scratch_path
 from linemill.sources.outputs import job_folder, store, store_reject_counts
@@ -38,13 +39,19 @@ def parse_edges(spark: SparkSession, data_dir: str, quarantine_dir: str | None =
     return edges(spark, data_dir)
 
 
-def grandparents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def grandparents(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Every grandchild-grandparent path of exactly two hops, one row per pair of lines.
 
     Stores the paths in ``out_dir/paths``, writes ``grandchild TAB grandparent`` ordered
     by both columns to ``out_dir/text`` and the count of rejected lines to
     ``out_dir/rejected`` (a grouped pass of its own: the self-join reads the edges twice).
+
+    With ``strict``, a malformed line stops the job before it writes anything.
     """
+    if strict:
+        require_well_formed(parse(edge_lines(spark, data_dir)))
     out = job_folder(spark, "grandparents", out_dir)
     paths = store(graph.two_hop_paths(edges(spark, data_dir)), f"{out}/paths")
     store_reject_counts(parse(edge_lines(spark, data_dir)), f"{out}/rejected")
@@ -134,6 +141,21 @@ def siblings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def family_units(spark: SparkSession, data_dir: str, families_path: str | None = None) -> DataFrame:
+    """Children by their exact set of parents, with the number of half siblings outside it.
+
+    Stores the family of every child at ``families_path`` (default: a fresh folder under the
+    checkpoint folder).  ``families.siblings_of`` and ``cousins_of`` list people's relatives from it.
+    """
+    found = store(child_families(edges(spark, data_dir)), families_path or scratch_path(spark, "families"))
+    return family_sizes(found).select(
+        F.array_join("parents", " ").alias("parents"),
+        F.size("parents").alias("parent_count"),
+        "children",
+        "half_siblings",
+    )
+
+
 def cousins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs sharing no parent whose parents include a sibling pair, with the number of
     distinct (parent of a, parent of b) sibling pairs."""

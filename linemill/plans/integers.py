@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linemill.operators import sketches
 from linemill.operators.ordering import global_row_number, row_number_within
 from linemill.operators.records import (
+    require_well_formed,
     INT_DEFECTS,
     accepted,
     parse_int_pairs as parse_pairs,
@@ -67,12 +68,18 @@ def parse_ints(spark: SparkSession, data_dir: str, quarantine_dir: str | None =
     return values(spark, data_dir)
 
 
-def ranked_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ranked_sort(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """All valid values of the three inputs in ascending order, numbered 1..N.
 
     Writes ``pos TAB value`` in position order to ``out_dir/text`` and the count of
     rejected lines per reason to ``out_dir/rejected``.
+
+    With ``strict``, a malformed line stops the job before it writes anything.
     """
+    if strict:
+        require_well_formed(parse_values(lines(spark, data_dir, VALUES)))
     out = job_folder(spark, "ranked_sort", out_dir)
     numbered = global_row_number(
         values(spark, data_dir), ["value"], tie_breakers=["src_file", "byte_offset"], keep=["value"]
@@ -166,13 +173,19 @@ def parse_int_pairs(spark: SparkSession, data_dir: str, quarantine_dir: str | No
     return pairs(spark, data_dir)
 
 
-def max_per_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def max_per_key(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Largest second value per first value, with the output shard of the key.
 
     Stores the maxima in ``out_dir/maxima``, writes three files to ``out_dir/text``, file
     k holding shard k as ``first TAB second`` ordered by first, and the count of rejected
     lines per reason to ``out_dir/rejected``.
+
+    With ``strict``, a malformed line stops the job before it writes anything.
     """
+    if strict:
+        require_well_formed(parse_pairs(lines(spark, data_dir, PAIRS)))
     out = job_folder(spark, "max_per_key", out_dir)
     rejects = RejectCounter("max_per_key_rejects", INT_DEFECTS)
     valid = accepted(rejects.watch(parse_pairs(lines(spark, data_dir, PAIRS))))
@@ -183,13 +196,19 @@ def max_per_key(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return maxima
 
 
-def secondary_sort(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def secondary_sort(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Every valid pair ordered by first then second, numbered 1..N.
 
     Writes ``first TAB second`` in position order to ``out_dir/text`` (part files
     concatenate to the global order) and the count of rejected lines per reason to
     ``out_dir/rejected``.
+
+    With ``strict``, a malformed line stops the job before it writes anything.
     """
+    if strict:
+        require_well_formed(parse_pairs(lines(spark, data_dir, PAIRS)))
     out = job_folder(spark, "secondary_sort", out_dir)
     numbered = global_row_number(
         pairs(spark, data_dir),

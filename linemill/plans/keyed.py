@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from linemill.functions.text import space_split
 from linemill.operators import incremental, text, tokens
 from linemill.operators.quality import repeats_per_file
-from linemill.operators.records import KEYED_DOC_DEFECTS, accepted, parse_keyed_docs as parse, write_quarantine
+from linemill.operators.records import KEYED_DOC_DEFECTS, accepted, parse_keyed_docs as parse, require_well_formed, write_quarantine
 from linemill.operators.segments import PER_SEGMENT, list_segments
 from linemill.session import scratch_path
 from linemill.sources.outputs import RejectCounter, job_folder, store
@@ -52,12 +52,18 @@ def space_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return tokens.space_tokens(keyed_lines(spark, data_dir), keep=("src_file", "byte_offset"))
 
 
-def inverted_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def inverted_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Per word, the ids of all its occurrences sorted as strings and joined with ','.
 
     Stores the index in ``out_dir/index``, writes ``word TAB postings`` in word order to
     ``out_dir/text`` and the count of rejected lines (only spaces) to ``out_dir/rejected``.
+
+    With ``strict``, a malformed line stops the job before it writes anything.
     """
+    if strict:
+        require_well_formed(parse(keyed_lines(spark, data_dir)))
     out = job_folder(spark, "inverted_index", out_dir)
     rejects = RejectCounter("inverted_index_rejects", KEYED_DOC_DEFECTS)
     docs = accepted(rejects.watch(parse(keyed_lines(spark, data_dir)))).drop("line")

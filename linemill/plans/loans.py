@@ -20,6 +20,7 @@ from linemill.functions.dates import utc_day
 from linemill.functions.text import strip_bom
 from linemill.operators import incremental, sketches
 from linemill.operators.records import (
+    require_well_formed,
     LOAN_DEFECTS,
     LOAN_HEADER_KEY,
     accepted,
@@ -75,14 +76,20 @@ def first_field(spark: SparkSession, data_dir: str, quarantine_dir: str | None =
     return accepted(keyed).select("src_file", "byte_offset", "key")
 
 
-def count_by_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def count_by_key(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Lines per key, repeats included; lines of only commas are rejected and counted.
 
     One scan and one shuffle produce both: the lines are grouped by ``(key, reason)``
     and the result is stored as Parquet in ``out_dir/counts``.  From that small table the
     job writes ``key TAB n`` lines in key order to ``out_dir/text`` and the rejected
     counts to ``out_dir/rejected``, and returns ``(key, n)``.
+
+    With ``strict``, a malformed line stops the job before it writes anything.
     """
+    if strict:
+        require_well_formed(keyed_lines(spark, data_dir))
     out = (out_dir or scratch_path(spark, "count_by_key")).rstrip("/")
     grouped = keyed_lines(spark, data_dir).groupBy("key", "reason").agg(F.count(F.lit(1)).alias("n"))
     grouped.write.mode("errorifexists").parquet(f"{out}/counts")

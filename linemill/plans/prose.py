@@ -45,11 +45,15 @@ def word_count_of(files: DataFrame) -> DataFrame:
     return text.count_words(files)
 
 
-def word_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def word_count(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Occurrences of every whitespace-delimited word in the corpus.
 
     Stores the counts in ``out_dir/counts`` and writes ``word TAB n`` in word order
     (UTF-8 bytes) to ``out_dir/text``; the folder must not exist.
+
+    No line is malformed here, so ``strict`` changes nothing.
     """
     out = job_folder(spark, "word_count", out_dir)
     counts = store(word_count_of(prose(spark, data_dir)), f"{out}/counts")
@@ -62,11 +66,15 @@ def bigram_count_of(files: DataFrame) -> DataFrame:
     return text.count_bigrams(tokens.adjacent_pairs(lines))
 
 
-def bigram_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def bigram_count(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Ordered pairs of neighbouring single-space tokens within each line, counted.
 
     Stores the counts in ``out_dir/counts`` and writes ``first TAB second TAB n`` ordered
     by first then second to ``out_dir/text``.
+
+    No line is malformed here, so ``strict`` changes nothing.
     """
     out = job_folder(spark, "bigram_count", out_dir)
     counts = store(bigram_count_of(prose(spark, data_dir)), f"{out}/counts")
@@ -142,11 +150,15 @@ def offset_index_of(files: DataFrame) -> DataFrame:
     return text.offset_index(split_lines(files))
 
 
-def offset_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def offset_index(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """For each space token, ``file@byte_offset`` of every line holding it, once per occurrence.
 
     Line offsets are derived from the whole files.  Stores the index in
     ``out_dir/index`` and writes ``word TAB postings`` in word order to ``out_dir/text``.
+
+    No line is malformed here, so ``strict`` changes nothing.
     """
     out = job_folder(spark, "offset_index", out_dir)
     index = store(offset_index_of(prose(spark, data_dir)), f"{out}/index")

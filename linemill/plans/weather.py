@@ -16,6 +16,7 @@ from linemill.operators import incremental, sketches
 from linemill.operators.lateness import file_years, late_files
 from linemill.operators.ordering import global_row_number as number_rows
 from linemill.operators.records import (
+    require_well_formed,
     ACCEPTED_QUALITY_CODES,
     MISSING_TEMPERATURE,
     WEATHER_DEFECTS,
@@ -78,13 +79,19 @@ def yearly_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings(spark, data_dir).groupBy("year").agg(F.max("temperature").alias("max_temperature"))
 
 
-def max_temperature(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def max_temperature(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, strict: bool = False
+) -> DataFrame:
     """Highest usable temperature per observation year.
 
     Stores the maxima in ``out_dir/maxima``, writes ``year TAB max_temperature`` in year
     order to ``out_dir/text`` and the count of malformed records per reason to
     ``out_dir/rejected``, counted during the same scan.
+
+    With ``strict``, a malformed line stops the job before it writes anything.
     """
+    if strict:
+        require_well_formed(parse(records(spark, data_dir), check_date=False), "record")
     out = job_folder(spark, "max_temperature", out_dir)
     rejects = RejectCounter("max_temperature_rejects", WEATHER_DEFECTS)
     parsed = rejects.watch(parse(records(spark, data_dir), check_date=False))
