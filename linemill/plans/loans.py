@@ -29,12 +29,15 @@ from linemill.operators.records import (
     reject_counts,
     write_quarantine,
 )
+from linemill.operators.spans import most_open
 from linemill.session import scratch_path
 from linemill.sources.outputs import RejectCounter, job_folder, store
 from linemill.sources.sinks import write_kv
 from linemill.sources.tables import read_table
 
 TABLE = "borrow_log"
+# Log of items that come back and are lent again, in the same format.
+ITEMS_TABLE = "item_log"
 # Days a loan line may take to land before it counts as late.
 LATE_AFTER_DAYS = 7
 # Keys listed by top_borrowers.
@@ -275,3 +278,29 @@ def count_by_key_merge(spark: SparkSession, data_dir: str, table_path: str | Non
             F.count(F.lit(1)).alias("n"), F.min("landed_at").alias("first_landed")
         ),
     )
+
+
+def peak_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per item: number of loans, the most open at one moment, and the first such second.
+
+    A loan runs from a BORROW to the student's next RETURN of the item, or on for good.  One more row,
+    with a null item, gives the same for all items together.
+    """
+    events = (
+        accepted(parse_loans(read_table(spark, data_dir, ITEMS_TABLE, "src_file", "byte_offset", "line")))
+        .where(F.col("action").isin("BORROW", "RETURN"))
+        .select("student_no", "item", F.unix_seconds("event_time").alias("second"), (F.col("action") == "BORROW").alias("_out"))
+        .distinct()
+    )
+    # Within a second, the return comes first.
+    in_turn = Window.partitionBy("student_no", "item").orderBy("second", "_out")
+    changes = (
+        events.withColumn("_was_out", F.coalesce(F.lag("_out").over(in_turn), F.lit(False)))
+        .where("_out <> _was_out")
+        .select(F.explode(F.array("item", F.lit(None))).alias("item"), "second", F.when(F.col("_out"), 1).otherwise(-1).alias("step"))
+    )
+    changes = store(changes, scratch_path(spark, "loan-changes"))
+    loans = changes.where("step = 1").groupBy("item").agg(F.count(F.lit(1)).alias("loans"))
+    peaks = most_open(changes, "item")
+    moment = F.date_format(F.timestamp_seconds("peak_second"), "yyyy-MM-dd HH:mm:ss")
+    return loans.join(peaks, loans["item"].eqNullSafe(peaks["item"])).select(loans["item"], "loans", "peak", moment.alias("peak_at"))

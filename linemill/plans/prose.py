@@ -23,6 +23,7 @@ from linemill.operators.block_lines import block_lines
 from linemill.operators.lines import file_lines as split_lines
 from linemill.operators.ordering import global_row_number
 from linemill.operators.segments import PER_SEGMENT, list_segments
+from linemill.operators.spelling import one_slip_apart
 from linemill.session import scratch_path
 from linemill.sources.outputs import job_folder, store
 from linemill.sources.sinks import write_kv, write_lines
@@ -369,3 +370,29 @@ def word_count_merge(spark: SparkSession, data_dir: str, table_path: str | None
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("n"), F.max("day").alias("last_day")),
     )
+
+
+def likely_misspellings(spark: SparkSession, data_dir: str, times: int = 10) -> DataFrame:
+    """Words one slip away from a word at least ``times`` as frequent, with the most frequent such word.
+
+    Case is ignored, and only words of four or more characters, all letters, take part.
+    """
+    words = (
+        text.body_words(prose(spark, data_dir))
+        .select(F.lower("word").alias("word"))
+        .where(F.col("word").rlike(r"\A\p{L}{4,}\z"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    counts = store(words, scratch_path(spark, "spelling"))
+    # Nothing rarer than ``times`` can be a suggestion.
+    pairs = one_slip_apart(counts, counts.where(F.col("n") >= times))
+    known = counts.select(F.col("word").alias("other"), F.col("n").alias("_n"))
+    return (
+        pairs.join(counts, "word")
+        .join(known, "other")
+        .where(F.col("_n") >= times * F.col("n"))
+        .groupBy("word", "n")
+        .agg(F.min(F.struct((-F.col("_n")).alias("_n"), "other")).alias("_best"))
+        .select("word", "n", F.col("_best.other").alias("suggestion"), (-F.col("_best._n")).alias("suggestion_n"))
+    )

@@ -8,7 +8,7 @@ usable when its temperature is not the missing marker 9999 and its quality code
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linemill.functions.dates import utc_day
@@ -36,6 +36,9 @@ TABLE = "weather_obs"
 TEMPERATURE_QUANTILES = [0.01, 0.25, 0.5, 0.75, 0.99]
 # Fewest distinct years a station needs before a trend line is fitted.
 TREND_MIN_YEARS = 10
+# Fewest yearly means for a break to be looked for, and on each side of it.
+BREAK_MIN_YEARS = 20
+BREAK_MIN_SIDE = 5
 # First and last year of the climate normals.
 NORMAL_YEARS = ("1961", "1990")
 
@@ -276,3 +279,36 @@ def late_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files older in observation year than some file that had landed before them."""
     files = file_years(accepted(parse(records(spark, data_dir, "landed_at"))))
     return late_files(files).select(utc_day("landed_at").alias("landing_day"), "src_file", "year", "newest_year")
+
+
+def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year in which each station's yearly means most clearly jump to another level.
+
+    Every split of a station's years into two stretches is scored by how far the means of the two lie
+    from that of all years, in standard deviations.  A steady station has a row too, with a low score.
+    """
+    years = station_year_extremes(spark, data_dir).select("station", "year", F.col("mean_temperature").alias("t"))
+    station = Window.partitionBy("station")
+    so_far = station.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    k, n = F.col("k"), F.col("n")
+    before, after = F.col("_sum") / k, (F.col("_all") - F.col("_sum")) / (n - k)
+    splits = years.select(
+        "station",
+        "year",
+        F.count("t").over(so_far).alias("k"),
+        F.sum("t").over(so_far).alias("_sum"),
+        F.count("t").over(station).alias("n"),
+        F.sum("t").over(station).alias("_all"),
+        F.stddev_samp("t").over(station).alias("_sd"),
+        (F.min("t").over(station) < F.max("t").over(station)).alias("_varies"),
+    ).where((n >= BREAK_MIN_YEARS) & (k >= BREAK_MIN_SIDE) & (n - k >= BREAK_MIN_SIDE) & F.col("_varies"))
+    mean = F.col("_all") / n
+    score = (k * (before - mean) ** 2 + (n - k) * (after - mean) ** 2) / F.col("_sd") ** 2
+    return (
+        splits.select("station", "year", "n", score.alias("score"), (after - before).alias("shift"))
+        .groupBy("station")
+        .agg(F.min(F.struct((-F.col("score")).alias("_s"), "year", "shift", "n")).alias("b"))
+        .select(
+            "station", F.col("b.year").alias("break_year"), "b.shift", (-F.col("b._s")).alias("score"), F.col("b.n").alias("years")
+        )
+    )
