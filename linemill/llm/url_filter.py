@@ -13,16 +13,30 @@ from pyspark.sql import functions as F
 from linemill.llm.arrays import let
 
 
+def host_and_path(url: Column) -> Column:
+    """What URLs and entries are compared by: the host in lower case, and the parts of the path.
+
+    Scheme, user, port, a leading ``www.``, empty parts, query and fragment play no part.
+    """
+    plain = F.regexp_replace(F.trim(url), r"^[A-Za-z][A-Za-z0-9+.-]*://|[?#].*$", "")
+    host = F.regexp_replace(F.lower(F.regexp_extract(plain, r"^[^/]*", 0)), r"^.*@|:\d*$|\.$", "")
+    return F.struct(
+        F.regexp_replace(host, r"^www\.", "").alias("host"),
+        F.array_remove(F.split(F.regexp_extract(plain, r"/(.*)$", 1), "/"), "").alias("path"),
+    )
+
+
 def active_intervals(history: DataFrame) -> DataFrame:
     """Intervals (``entry``, ``since``, ``until``) from rows (``entry``, ``at``, ``active``).
 
     An entry holds from its addition until its next removal, which is null if it still holds.
-    Rows without entry, time or state are passed over.  Of changes at the same moment, an
+    Entries are written as URLs are compared.  Rows without entry, time or state are passed over.  Of changes at the same moment, an
     addition counts; repeated rows change nothing.
     """
     by_entry = Window.partitionBy("entry").orderBy("at")
+    named = let(host_and_path(F.col("entry")), lambda e: F.when(e["host"] != "", F.concat_ws("/", e["host"], e["path"])))
     return (
-        history.select(F.lower("entry").alias("entry"), "at", F.col("active").cast("boolean").alias("active"))
+        history.select(named.alias("entry"), "at", F.col("active").cast("boolean").alias("active"))
         .dropna()
         .groupBy("entry", "at")
         .agg(F.bool_or("active").alias("active"))
@@ -34,11 +48,9 @@ def active_intervals(history: DataFrame) -> DataFrame:
 
 def url_keys(url: Column, path_parts: int) -> Column:
     """What entries can name a URL by: its host, the domains above, and its host with each start
-    of its path, up to the number of parts that the longest entry has.  Scheme, user, port, a leading ``www.``, query and fragment play no part."""
-    plain = F.regexp_replace(F.lower(F.trim(url)), r"^[a-z][a-z0-9+.-]*://|[?#].*$", "")
-    host = F.regexp_replace(F.regexp_extract(plain, r"^[^/]*", 0), r"^.*@|:\d*$|\.$", "")
-    bare = F.regexp_replace(host, r"^www\.", "")
-    path = F.array_remove(F.split(F.regexp_extract(plain, r"/(.*)$", 1), "/"), "")
+    of its path, up to the number of parts that the longest entry has."""
+    named = host_and_path(url)
+    bare, path = named["host"], named["path"]
 
     def domains(labels: Column) -> Column:
         return F.transform(

@@ -230,3 +230,20 @@ def test_urls_are_held_against_the_list_of_their_day(spark):
     assert len(got) == len(asked)
     assert all(r["blocked_by"] == r["want"] and r["blocked"] == (r["want"] is not None) for r in got)
     assert filter_urls(captures.limit(0), history).count() == 0
+
+
+def test_entries_are_compared_as_urls_are(spark):
+    # Hosts are made up for the test.
+    now = dt.datetime(2026, 1, 1)
+    entries = ["www.bad.example", "ok.example/ads/", "HTTPS://Odd.Example:443/Path", "", "/x"]
+    urls = {
+        "http://bad.example/x": "bad.example",
+        "https://www.bad.example": "bad.example",
+        "ok.example/ads/1": "ok.example/ads",
+        "ok.example/adsense": None,
+        "ok.example/ADS/1": None,
+        "odd.example/Path?q": "odd.example/Path",
+    }
+    history = spark.createDataFrame([(e, now, True) for e in entries], "entry string, at timestamp, active boolean")
+    captures = spark.createDataFrame([(u, now) for u in urls], "url string, fetched_at timestamp")
+    assert {r["url"]: r["blocked_by"] for r in filter_urls(captures, history).collect()} == urls
