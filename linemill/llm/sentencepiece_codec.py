@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 from linemill.llm.worker_memory import memo, small_slices
 
 SPACE = "▁"
-MAX_WORDS = 400_000
+MAX_WORDS = 200_000
 #: Pairs of pieces whose fit is remembered.
-MAX_PAIRS = 400_000
+MAX_PAIRS = 200_000
 
 _UNITS = re.compile(r" *[^ ]+| +")
 _BYTE = re.compile(r"<0x([0-9A-F]{2})>")
@@ -130,7 +130,8 @@ class PieceCodec(dict):
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """Texts of lists of ids, without the space in front; bytes that aren't UTF-8 are marked."""
         spelt = pa.array([self.written.get(i, b"") for i in range(max(self.written) + 1)], pa.binary())
-        lists = pa.ListArray.from_arrays(ids.offsets, spelt.take(ids.values))
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        lists = pa.ListArray.from_arrays(offsets, spelt.take(ids.flatten()))
         whole = pc.binary_replace_slice(pc.binary_join(lists, b""), 0, 1, b"")
         try:
             return whole.cast(pa.string())
@@ -142,6 +143,12 @@ def _codec(model_file: str) -> PieceCodec:
     return memo(model_file, lambda: PieceCodec.from_file(model_file))
 
 
+def _decoded(codec: PieceCodec, ids: pa.ListArray, rows: int = 1_000) -> pa.Array:
+    """Texts of a batch, some rows at a time, as spelt pieces take many times the room of ids."""
+    parts = [codec.decode(ids.slice(at, rows)) for at in range(0, len(ids), rows)]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+
 def encode_pieces(docs: DataFrame, model_file: str, text_col: str = "text") -> DataFrame:
     """Add ``piece_ids``, the ids that the model's own encoder gives.
 
@@ -171,6 +178,6 @@ def decode_pieces(docs: DataFrame, model_file: str, ids_col: str = "piece_ids")
     def decode(column: pa.Array) -> pa.Array:
         if column.null_count:
             column = pa.array([ids or [] for ids in column.to_pylist()], column.type)
-        return _codec(model_file).decode(column)
+        return _decoded(_codec(model_file), column)
 
     return docs.withColumn("decoded", decode.asNondeterministic()(F.col(ids_col)))
