@@ -228,12 +228,19 @@ def latest_documents(spark: SparkSession, data_dir: str, table_path: str | None
 
 
 def inverted_index_merge(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
-    """Long-form index kept in the stored table at ``table_path``, each file added once."""
+    """Long-form index kept in the stored table at ``table_path``, each file added once.
+
+    Lines are dealt to tasks before their words are counted.  Few words repeat with the same id, so a
+    task that counted all the lines of a large block of input would hold nearly all of their words.
+    """
     fold = incremental.fold_by_key(["word", "doc_id"], {"tf": "sum", "files": "sum"})
-    return incremental.StoredTable(spark, table_path, fold).add_new(
-        parsed_docs(spark, data_dir),
-        "src_file",
-        lambda new: text.doc_words(new, keep=("src_file",))
-        .groupBy("word", "doc_id")
-        .agg(F.count(F.lit(1)).alias("tf"), F.count_distinct("src_file").alias("files")),
-    )
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def count(new: DataFrame) -> DataFrame:
+        dealt = new.repartition(tasks, "src_file", "byte_offset")
+        per_file = text.doc_words(dealt, keep=("src_file",)).groupBy("word", "doc_id", "src_file").agg(
+            F.count(F.lit(1)).alias("_tf")
+        )
+        return per_file.groupBy("word", "doc_id").agg(F.sum("_tf").alias("tf"), F.count(F.lit(1)).alias("files"))
+
+    return incremental.StoredTable(spark, table_path, fold).add_new(parsed_docs(spark, data_dir), "src_file", count)

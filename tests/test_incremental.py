@@ -175,3 +175,13 @@ def test_a_stream_without_its_checkpoint_is_refused(spark, tmp_path):
     table.add("batch-0", spark.createDataFrame([("k", 1)], "key string, n long"))
     with pytest.raises(RuntimeError):
         merge_stream(None, str(tmp_path / "lost"), [(table, lambda batch: batch)])
+
+
+def test_index_merge_deals_lines_to_tasks_before_counting(spark, sf0001, monkeypatch):
+    dealt = []
+    doc_words = text.doc_words
+    monkeypatch.setattr(text, "doc_words", lambda docs, keep=(): dealt.append(docs) or doc_words(docs, keep))
+    merged = keyed.inverted_index_merge(spark, sf0001)
+    assert [docs.rdd.getNumPartitions() for docs in dealt] == [int(spark.conf.get("spark.sql.shuffle.partitions"))]
+    whole = keyed.term_postings(spark, sf0001)
+    assert sorted(merged.select("word", "doc_id", "tf").collect()) == sorted(whole.collect())
