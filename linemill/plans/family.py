@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from linemill.operators import graph
 from linemill.operators.families import child_families, family_sizes, sibling_pairs
-from linemill.operators.lineage import chain_counts, lineage, linked_pairs
+from linemill.operators.lineage import chain_counts, cycle_groups, lineage, linked_pairs
 from linemill.operators.quality import repeats_per_file
 from linemill.operators.records import accepted, require_well_formed, write_quarantine
 from linemill.operators.records import parse_edges as parse
@@ -107,19 +107,7 @@ def root_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cycle_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names on a directed cycle, with the shortest cycle length and the smallest name of
     their strongly connected group (names they reach and that reach them)."""
-    closure = graph.ancestor_closure(spark, graph.cyclic_core(spark, edges(spark, data_dir)))
-    on_cycle = closure.filter(F.col("person") == F.col("ancestor")).select(
-        F.col("person").alias("name"), F.col("hops").alias("shortest_cycle")
-    )
-    up = closure.join(on_cycle.select(F.col("name").alias("person")), "person", "left_semi")
-    down = closure.select(F.col("ancestor").alias("person"), F.col("person").alias("ancestor"))
-    group = (
-        up.select("person", "ancestor")
-        .join(down, ["person", "ancestor"], "left_semi")
-        .groupBy(F.col("person").alias("name"))
-        .agg(F.min("ancestor").alias("cycle_group"))
-    )
-    return on_cycle.join(group, "name").select("name", "shortest_cycle", "cycle_group")
+    return cycle_groups(spark, edges(spark, data_dir))
 
 
 def family_components(spark: SparkSession, data_dir: str) -> DataFrame:
