@@ -14,6 +14,7 @@ file counts exactly once whatever the batch sizes and however often the job stop
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -51,18 +52,19 @@ def merge_stream(
     same ``checkpoint`` picks up files that landed since.  A table that holds batches is refused
     without the checkpoint that they came by: batch numbers would start anew, and new files would
     be taken for known ones.
+
+    Every step reads the batch's files itself, and only the columns that it needs: that costs less
+    than keeping whole rows in memory for the next one.  The steps run side by side.
     """
     for table, _ in outputs:
         if table.started() and not table.exists(checkpoint):
             raise RuntimeError(f"{table.path} was filled by a stream whose checkpoint isn't at {checkpoint}")
 
     def write(batch: DataFrame, n: int) -> None:
-        batch = batch.persist()
-        try:
-            for table, step in outputs:
-                table.add(f"batch-{n}", step(batch))
-        finally:
-            batch.unpersist()
+        with ThreadPoolExecutor(len(outputs)) as pool:
+            added = [pool.submit(table.add, f"batch-{n}", step(batch)) for table, step in outputs]
+        for one in added:
+            one.result()
 
     writer = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(availableNow=True).start()

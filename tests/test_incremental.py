@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 from datetime import datetime
+from threading import Barrier
 
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from linemill.operators import text
 from linemill.operators.incremental import StoredTable, fold_by_key
 from linemill.plans import keyed, keyed_sql, loans, loans_sql, prose, prose_sql, weather, weather_sql
 from linemill.streaming import jobs
-from linemill.streaming.landing import merge_stream
+from linemill.streaming.landing import landed_stream, merge_stream, run_until_idle
 
 
 def _rows(df):
@@ -170,6 +171,23 @@ def test_bigram_stream_counts_pairs_within_lines(spark, tmp_path):
     assert {(r.first, r.second): r.n for r in got} == {("x", "y"): 1, ("y", "x"): 3}
 
 
+def test_the_tables_of_a_stream_take_a_batch_side_by_side(spark, tmp_path):
+    _land(spark, [("a.txt", "x y")], str(tmp_path / "landing"))
+    both = Barrier(2, timeout=60)
+
+    class Waiting(StoredTable):
+        def add(self, batch, rows):
+            both.wait()
+            return super().add(batch, rows)
+
+    tables = [Waiting(spark, str(tmp_path / name), lambda rows: rows) for name in ("words", "files")]
+    stream = landed_stream(spark, str(tmp_path / "landing"), jobs.PROSE_SCHEMA)
+    steps = [text.count_words, lambda batch: batch.select("path")]
+    run_until_idle(merge_stream(stream, str(tmp_path / "checkpoint"), list(zip(tables, steps))))
+    assert sorted(_rows(tables[0].read())) == [("x", 1), ("y", 1)]
+    assert _rows(tables[1].read()) == [("a.txt",)]
+
+
 def test_a_stream_without_its_checkpoint_is_refused(spark, tmp_path):
     table = StoredTable(spark, None, lambda rows: rows)
     table.add("batch-0", spark.createDataFrame([("k", 1)], "key string, n long"))
