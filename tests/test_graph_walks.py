@@ -13,6 +13,7 @@ import duckdb
 import pytest
 
 from datasets import data_root, table_sets
+from linemill.operators import graph as walks
 from linemill.plans import family
 
 
@@ -107,3 +108,13 @@ def test_family_components(spark, graph):
             want[v] = (min(seen), len(seen))
     got = {r.name: (r.component, r.size) for r in family.family_components(spark, d).collect()}
     assert got == want
+
+
+def test_more_two_hop_paths_are_grouped_by_more_tasks(spark, monkeypatch):
+    # One middle name with 20 children and 20 parents.
+    lines = [(f"c{i}", "m") for i in range(20)] + [("m", f"p{i}") for i in range(20)]
+    edges = spark.createDataFrame(lines, "child string, parent string")
+    monkeypatch.setattr(walks, "PER_TASK", 10)
+    found = walks.two_hop_summary(edges)
+    assert found.rdd.getNumPartitions() == 40
+    assert found.where("paths = 1 and via = 1").count() == 400
