@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from linemill.operators import segments
 from linemill.plans import integers, keyed, prose
 
 
@@ -29,3 +30,19 @@ def test_joined_segments_are_the_value_list(spark, sf0001):
         assert len(r.seconds) <= 7
         found[r.first] += r.seconds
     assert found == {r.first: r.seconds for r in integers.values_per_key(spark, sf0001).collect()}
+
+
+def test_more_items_are_sorted_by_more_tasks(spark, monkeypatch):
+    seen = []
+    number = segments.global_row_number
+
+    def watched(*args, **kwargs):
+        seen.append(kwargs["tasks"])
+        return number(*args, **kwargs)
+
+    monkeypatch.setattr(segments, "global_row_number", watched)
+    monkeypatch.setattr(segments, "PER_TASK", 10)
+    rows = spark.range(400).selectExpr("'w' as word", "id as item")
+    lists = segments.list_segments(rows, "word", "item", ["item"], ["item"], 50).orderBy("segment").collect()
+    assert seen == [40]
+    assert [i for r in lists for i in r["items"]] == list(range(400))
