@@ -8,6 +8,8 @@ all tokens.  Candidates must pass that test under several orders before their se
    documents quote hardly ever bring two of them together,
 3. another random order is tested just before the exact comparison.
 
+Near copies have most of these tokens in common, but are paired at one of them only.
+
 Equal sets are one class throughout.  Groups of near copies are first held against their likeliest
 original; pairs that have it in common aren't formed again, as only groups are asked for.
 """
@@ -28,6 +30,8 @@ from linemill.llm.worker_memory import release, small_batches
 #: Share of its length by which the first order's prefix is longer, so that the next can choose.
 SLACK = 0.5
 SKETCH_WORDS = 4
+#: Orders under which two sets may agree on the token that brings them together.
+MEETINGS = 4
 
 _GAP = re.compile(r"[\x20\x09-\x0D]")
 _BASE = 0x9E3779B97F4A7C15
@@ -171,6 +175,24 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     )
 
 
+def _firsts(tokens: Column) -> list[Column]:
+    """The first of a set's tokens under each of several random orders."""
+    def ranked(k: int) -> Column:
+        return F.transform(tokens, lambda t: F.named_struct(F.lit("rank"), F.xxhash64(t, F.lit(k)), F.lit("token"), t))
+
+    return [F.array_min(ranked(k))["token"].alias(f"m{k}") for k in range(MEETINGS)]
+
+
+def _meet_here(a: str, b: str) -> Column:
+    """Whether two sets with this token in common are paired at it.
+
+    They are paired at the first one under the first order in which both begin alike.  If there is no
+    such order, they are paired at every common token.
+    """
+    alike = [F.when(F.col(f"{a}.m{k}") == F.col(f"{b}.m{k}"), F.col(f"{a}.m{k}")) for k in range(MEETINGS)]
+    return F.coalesce(*alike, F.col(f"{a}.token")) == F.col(f"{a}.token")
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Smallest node that each node (``id``) of an edge list (``a``, ``b``) is connected with.
 
@@ -275,6 +297,7 @@ def link_similar(
     posted = classes.select("id", F.explode("tokens").alias("token"))
     shared = posted.groupBy("token").agg(F.count("*").alias("times")).where("times > 1")
     alone = F.size("tokens") - F.size("common")
+    firsts = _firsts(F.col("joined"))
     index = stored(
         posted.join(shared.hint("merge"), "token")
         .groupBy("id")
@@ -282,8 +305,9 @@ def link_similar(
         .join(classes.hint("merge"), "id")
         .withColumn("alone", alone)
         .where("alone < keep")
-        .select("id", "n", *sketch, "alone", F.explode(F.expr("slice(common, 1, keep - alone)")).alias("c"))
-        .select("id", "n", *sketch, "alone", "c.token"),
+        .withColumn("joined", F.expr("slice(common.token, 1, greatest(keep - alone, 0))"))
+        .select("id", "n", *sketch, "alone", *firsts, "joined")
+        .select("id", "n", *sketch, "alone", *(f"m{k}" for k in range(MEETINGS)), F.explode("joined").alias("token")),
         "index",
     )
 
@@ -308,6 +332,7 @@ def link_similar(
             (F.col("x.token") == F.col("y.token"))
             & (F.col("x.id") < F.col("y.id"))
             & (F.col("x.hub") != F.col("y.hub"))
+            & _meet_here("x", "y")
             & _may_link("x", "y", percent),
         )
         .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from linemill.llm.ngram_join import link_similar
+from pyspark.sql import functions as F
+
+from linemill.llm.ngram_join import _firsts, _meet_here, link_similar
 
 
 def runs(text, size):
@@ -53,6 +55,19 @@ def test_groups_are_those_of_all_pairs(spark):
         assert got == groups_by_hand(texts, size, percent)
 
 
+def test_near_copies_are_paired_at_few_of_their_common_tokens(spark):
+    draw = random.Random(3)
+    base = [draw.randrange(10**9) for _ in range(60)]
+    sets = [(i, draw.sample(base, 48)) for i in range(40)]
+    rows = spark.createDataFrame(sets, "id long, tokens array<long>").select(
+        "id", "tokens", *_firsts(F.col("tokens"))
+    ).withColumn("token", F.explode("tokens"))
+    common = rows.alias("x").join(rows.alias("y"), F.expr("x.token = y.token and x.id < y.id"))
+    met = common.where(_meet_here("x", "y")).select("x.id", "y.id").toDF("a", "b")
+    assert met.distinct().count() == 40 * 39 // 2
+    assert 10 * met.count() < common.count()
+
+
 def test_odd_rows_and_empty_table(odd_docs, empty_docs):
     got = {r["doc_id"]: r for r in link_similar(odd_docs).collect()}
     assert len(got) == odd_docs.count()
